@@ -130,3 +130,43 @@ def fan_out(df: DataFrame, sinks: list[Sink], preview: int = 0, fail_batch: bool
     if errors and fail_batch:
         raise RuntimeError("sinks failed: " + "; ".join(errors))
     return outcomes
+
+
+def upsert_table(
+    new: DataFrame,
+    path: str,
+    key: list[str],
+    order: list,
+    partition_col: str,
+) -> None:
+    """Merge rows into a Parquet table by key: a newer row (by ``order``) replaces an older one.
+
+    Only the partitions the new rows touch are read and rewritten, with
+    dynamic partition overwrite.  The merged rows are checkpointed to the
+    shared folder first, so the partitions being replaced are no longer read
+    when they are written.  Merging the same rows again gives the same table.
+    """
+    from pyspark.sql import Window
+
+    spark = new.sparkSession
+    pcol = PART_PREFIX + partition_col
+    incoming = new.withColumn(pcol, F.col(partition_col).cast("string"))
+    try:
+        existing = spark.read.parquet(path)
+        touched = incoming.select(pcol).distinct()
+        old = existing.join(touched, pcol, "left_semi").select(*incoming.columns)
+        both = old.unionByName(incoming)
+    except Exception as exc:  # no table yet: the first merge creates it
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        both = incoming
+    w = Window.partitionBy(*key).orderBy(*order)
+    merged = both.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+    merged = merged.checkpoint()
+    (
+        merged.repartition(pcol)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(pcol)
+        .parquet(path)
+    )
