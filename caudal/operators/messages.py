@@ -292,3 +292,25 @@ def measure_export(measures: DataFrame) -> DataFrame:
 
 def reading_fecha(text: Column) -> Column:
     return reading_instant(text)
+
+
+def inferred_schema(parsed_messages: DataFrame) -> str:
+    """The union schema of all parsed payloads, as a DDL type string.
+
+    ``schema_of_variant_agg`` merges the schemas in a distributed aggregate;
+    only the resulting type string reaches the driver.
+    """
+    s = parsed_messages.filter(F.col("v").isNotNull()).select(F.schema_of_variant_agg("v").alias("s")).first()["s"]
+    if s is None:
+        return "STRUCT<>"
+    return s.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
+
+
+def infer_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:
+    """Parse messages with the union of their schemas: every field seen becomes a column."""
+    df = parsed(messages, topic) if topic else parsed(messages)
+    ddl = inferred_schema(df)
+    typed = df.filter(F.col("v").isNotNull()).select(
+        "partition", "offset", F.try_variant_get(F.col("v"), "$", ddl).alias("_m")
+    )
+    return typed.select("partition", "offset", "_m.*")

@@ -123,3 +123,8 @@ def clean_payload_rejects(spark: SparkSession, root: str) -> DataFrame:
         F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("source_id"),
         F.lit("json").alias("kind"), "reason",
     )
+
+
+def infer_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Generic-topic messages parsed with the union of their schemas."""
+    return mg.infer_messages(messages(spark, root), "lecturasgenericas")
