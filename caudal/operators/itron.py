@@ -150,10 +150,13 @@ def itron_documents(files: DataFrame) -> DataFrame:
     """
     docs = vendor_files(files, "ITRON")
     hdr = F.from_xml(F.col("text"), HEADER_SCHEMA, XML_OPTIONS)
+    # The parse sits inside a one-element explode: the generator output is a
+    # plain column, so later field accesses cannot be folded back into
+    # repeated calls of the parser.
     parsed = docs.select(
         "path",
         *[c for c in ("file_id", "modification_time") if c in docs.columns],
-        hdr.alias("header"),
+        F.explode(F.array(hdr)).alias("header"),
         F.regexp_extract_all(F.col("text"), F.lit(METER_ELEMENT), 0).alias("meters"),
     )
     ok = F.col("header").isNotNull() & F.col("header._corrupt_record").isNull() & F.col("header.Route").isNotNull()
@@ -213,7 +216,7 @@ def itron_meters(docs: DataFrame, rebalance: bool = True) -> DataFrame:
     m = F.from_xml(F.col("fragment"), METER_SCHEMA, XML_OPTIONS)
     days = F.coalesce(*[F.col("m")[wrap][item] for _, wrap, item, _ in FAMILIES], F.array())
     return (
-        meters.withColumn("m", m)
+        meters.select("*", F.explode(F.array(m)).alias("m"))
         .select(
             *[c for c in meters.columns if c != "fragment"],
             F.regexp_extract("fragment", r"^<(\w+)", 1).alias("version"),

@@ -50,7 +50,9 @@ def parsed(messages: DataFrame, topic: str | list[str] | None = None) -> DataFra
     if topic is not None:
         topics = [topic] if isinstance(topic, str) else topic
         messages = messages.filter(F.col("topic").isin(*topics))
-    return with_payload(messages).withColumn("v", F.try_parse_json(F.col("payload")))
+    # One parse per message: the one-element explode turns the variant into a
+    # plain column, so the many field lookups below never re-parse the text.
+    return with_payload(messages).select("*", F.explode(F.array(F.try_parse_json(F.col("payload")))).alias("v"))
 
 
 def flat_readings(messages: DataFrame, valor_as_text: bool = False) -> DataFrame:

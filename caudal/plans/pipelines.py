@@ -21,7 +21,9 @@ from caudal.plans import itron as pi
 from caudal.session import run_folder
 from caudal.sources.tables import read_table
 
-READING_ORDER = [F.col("modification_time").desc_nulls_last(), F.col("path").desc(), F.col("day_pos").desc()]
+def latest_first() -> list:
+    """Order that puts the copy from the most recently modified file first."""
+    return [F.col("modification_time").desc_nulls_last(), F.col("path").desc(), F.col("day_pos").desc()]
 
 
 def ingest_itron_exports(files: DataFrame, folder: str, batch_id: int = 0) -> dict[str, str]:
@@ -41,7 +43,7 @@ def ingest_itron_exports(files: DataFrame, folder: str, batch_id: int = 0) -> di
         readings = rd.hourly_readings(ok).select(*rd.HOURLY_COLUMNS, "route_id", "modification_time", "day_pos")
         paths = {n: f"{folder}/{n}" for n in ("readings", "alarms", "topology", "rejected_files", "rejected_days")}
         sk.upsert_table(
-            readings, paths["readings"], ["version", "id", "numero_serie", "fecha"], READING_ORDER, "route_id"
+            readings, paths["readings"], ["version", "id", "numero_serie", "fecha"], latest_first(), "route_id"
         )
         sk.append_parquet(it.alarm_record(days).drop("meter_pos", "day_pos"), paths["alarms"], "data_date", batch_id)
         sk.append_parquet(it.itron_topology(docs, meters), paths["topology"], "tipo_activo", batch_id)
@@ -78,7 +80,7 @@ def upsert_hourly_readings(spark: SparkSession, root: str) -> DataFrame:
         F.date_trunc("week", "modification_time").alias("week"),
     ).checkpoint()
     weeks = [r["week"] for r in readings.select("week").distinct().orderBy("week").collect()]
-    order = [F.col("modification_time").desc_nulls_last(), F.col("path").desc(), F.col("day_pos").desc()]
+    order = latest_first()
     for week in weeks + weeks[-1:]:
         batch = readings.filter(F.col("week") == F.lit(week)).drop("week")
         sk.upsert_table(batch, f"{folder}/readings", ["reading_id"], order, "data_date")
