@@ -23,3 +23,28 @@ def filter_exports(spark: SparkSession, root: str) -> DataFrame:
 def classify_vendor(spark: SparkSession, root: str) -> DataFrame:
     """Vendor and topic of each landing file by the path rules."""
     return ex.classify_vendor(read_table(spark, root, "export_files").select("file_id", "path"))
+
+
+# Reference SQL (DuckDB) over the landing table, used by the tests.
+FILTER_EXPORTS_SQL = """
+SELECT file_id, path FROM export_files
+WHERE NOT (lower(path) LIKE '%.dat' OR lower(path) LIKE '%.gp2')
+"""
+
+CLASSIFY_VENDOR_SQL = """
+SELECT file_id, path,
+  CASE WHEN path LIKE '%/ITRON/%' OR path LIKE '%.xml' THEN 'ITRON'
+       WHEN path LIKE '%/CONTAZARA/%' THEN 'CONTAZARA'
+       WHEN path LIKE '%/IKOR/%' THEN 'IKOR'
+       WHEN path LIKE '%/SAPPEL/%' THEN 'SAPPEL'
+       WHEN path LIKE '%/SENSUS_ELSTER_ARSON/%' THEN 'SENSUS'
+       WHEN path LIKE '%/ABERING/%' THEN 'ABERING'
+       ELSE '' END AS vendor,
+  CASE WHEN path LIKE '%/ITRON/%' OR path LIKE '%.xml' THEN 'topicoitron'
+       WHEN path LIKE '%/CONTAZARA/%' THEN 'topicocontazara'
+       WHEN path LIKE '%/IKOR/%' THEN 'topicoikor'
+       WHEN path LIKE '%/SAPPEL/%' THEN 'topicosappel'
+       WHEN path LIKE '%/SENSUS_ELSTER_ARSON/%' THEN 'topicosensus'
+       ELSE '' END AS topic
+FROM export_files
+"""

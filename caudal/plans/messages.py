@@ -128,3 +128,24 @@ def clean_payload_rejects(spark: SparkSession, root: str) -> DataFrame:
 def infer_messages(spark: SparkSession, root: str) -> DataFrame:
     """Generic-topic messages parsed with the union of their schemas."""
     return mg.infer_messages(messages(spark, root), "lecturasgenericas")
+
+
+# Reference SQL (DuckDB) over the message log, used by the tests.
+FLAT_READINGS_SQL = """
+WITH m AS (
+  SELECT partition, "offset", substr(decode(value), instr(decode(value), '{')) AS payload
+  FROM meter_messages
+  WHERE topic = 'lecturas' AND instr(decode(value), '{') > 0
+)
+SELECT partition, "offset",
+  json_extract_string(payload, '$.fecha') AS fecha,
+  json_extract_string(payload, '$.id') AS id,
+  json_extract_string(payload, '$.id_watersupply') AS id_watersupply,
+  json_extract_string(payload, '$.numero_serie') AS numero_serie,
+  json_extract_string(payload, '$.precision') AS precision,
+  json_extract_string(payload, '$.unidad') AS unidad,
+  TRY_CAST(json_extract_string(payload, '$.valor') AS DECIMAL(18,6)) AS valor,
+  json_extract_string(payload, '$.version') AS version
+FROM m
+WHERE json_valid(payload)
+"""

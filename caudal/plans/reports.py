@@ -158,3 +158,47 @@ def distinct_records(spark: SparkSession, root: str) -> DataFrame:
     recs = ky.sappel_table(read_table(spark, root, "meter_messages")).drop("topic", "partition", "offset", "timestamp")
     cols = recs.columns
     return qa.distinct_records(recs).select(F.lit(0).cast("bigint").alias("batch"), qa.as_record_text(recs, cols).alias("record"))
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests.
+_TYPED_STORED = r"""
+SELECT id, version, numero_serie, unidad,
+  CASE
+    WHEN regexp_matches(f, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$')
+      THEN CAST(try_strptime(f, '%Y-%m-%dT%H:%M:%S%z') AT TIME ZONE 'UTC' AS TIMESTAMP)
+    WHEN regexp_matches(f, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
+      THEN try_strptime(f, '%Y-%m-%d %H:%M:%S')
+  END AS fecha,
+  TRY_CAST(trim(valor) AS DECIMAL(18,6)) AS valor
+FROM (
+  SELECT *, regexp_replace(trim(fecha), '^(\d{4}-\d{2}-\d{2})([T ])0(\d{2}):', '\1\2\3:') AS f
+  FROM stored_readings
+)
+"""
+
+SCAN_STORED_READINGS_SQL = _TYPED_STORED
+
+REPLAYED_STORED_READINGS_SQL = f"""
+SELECT numero_serie, fecha, count(*) AS n, count(DISTINCT valor) AS n_values, min(id) AS first_id
+FROM ({_TYPED_STORED}) t
+WHERE numero_serie IS NOT NULL AND fecha IS NOT NULL
+GROUP BY numero_serie, fecha
+HAVING count(*) > 1
+"""
+
+DEDUPE_STORED_READINGS_SQL = f"""
+SELECT id, numero_serie, fecha, valor FROM (
+  SELECT *, row_number() OVER (PARTITION BY numero_serie, fecha ORDER BY id) AS rn
+  FROM ({_TYPED_STORED}) t
+  WHERE numero_serie IS NOT NULL AND fecha IS NOT NULL
+) WHERE rn = 1
+"""
+
+RECONCILE_COUNTS_SQL = """
+WITH c AS (
+  SELECT 'stored_readings' AS table_name, count(*) AS n_rows FROM stored_readings
+  UNION ALL
+  SELECT 'stored_measures', count(*) FROM stored_measures
+)
+SELECT table_name, n_rows, (SELECT count(DISTINCT n_rows) FROM c) = 1 AS matches FROM c
+"""

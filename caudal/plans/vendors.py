@@ -38,3 +38,25 @@ def sensus_records(spark: SparkSession, root: str) -> DataFrame:
 def ikor_records(spark: SparkSession, root: str) -> DataFrame:
     """Ikor blocks of every kind: header, RSSI, IDC and IDD."""
     return vd.ikor_records(_files(spark, root))
+
+
+# Reference SQL (DuckDB) for the Sappel records, used by the tests.
+SAPPEL_RECORDS_SQL = """
+WITH files AS (
+  SELECT path, string_split(decode(content), chr(10)) AS lines
+  FROM export_files
+  WHERE path LIKE '%/SAPPEL/%' AND NOT path LIKE '%/ITRON/%' AND NOT path LIKE '%.xml'
+    AND NOT path LIKE '%/CONTAZARA/%' AND NOT path LIKE '%/IKOR/%'
+    AND NOT (lower(path) LIKE '%.dat' OR lower(path) LIKE '%.gp2')
+),
+lines AS (
+  SELECT path, CAST(i AS INTEGER) AS line_no, regexp_replace(lines[i], '\\r$', '') AS line
+  FROM files, generate_series(1, len(lines)) g(i)
+),
+parts AS (
+  SELECT path, line_no, string_split(line, ';') AS p FROM lines WHERE line <> ''
+)
+SELECT path, line_no, split_part(regexp_replace(path, '^.*/', ''), '.', 1) AS stem,
+  p[1] AS fechalectura, p[3] AS cod_fabricante, p[4] AS id_tRF, p[22] AS indice, p[23] AS unidad, p[27] AS value27
+FROM parts WHERE len(p) >= 27
+"""
