@@ -256,10 +256,18 @@ def measure_table(messages: DataFrame, topic: str = "medidas") -> tuple[DataFram
     """
     df = parsed(messages, topic)
     v = F.col("v")
-    secs = vget(v, "$.timestamp", "decimal(38,9)")
+    # The variant may hold a long fraction as a double, so the number is also
+    # read as written: its text decides the precision check and the value.
     raw_ts = vget(v, "$.timestamp", "variant")
     has_ts = raw_ts.isNotNull() & ~F.is_variant_null(raw_ts)
-    exact = secs == secs.cast("decimal(38,6)")
+    text = F.regexp_extract(
+        F.col("payload"), r'"timestamp"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)', 1
+    )
+    secs = F.coalesce(
+        F.when(text != "", text.try_cast("decimal(38,9)")), vget(v, "$.timestamp", "decimal(38,9)")
+    )
+    finer = text.rlike(r"\.[0-9]{6}[0-9]*[1-9]") & ~text.rlike("[eE]")
+    exact = (secs == secs.cast("decimal(38,6)")) & ~finer
     reason = (
         F.when(v.isNull(), F.lit("invalid_json"))
         .when(has_ts & secs.isNull(), F.lit("bad_timestamp"))
