@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions.text import json_payload, reading_instant, utf8_text
 from caudal.operators.itron import ALARM_FIELDS
+from caudal.session import spread
 
 FLAT_FIELDS = ["fecha", "id", "id_watersupply", "numero_serie", "precision", "unidad", "valor", "version"]
 OLD_READING_FIELDS = ["unidad", "version", "id", "numero_serie", "fecha", "valor"]
@@ -50,6 +51,7 @@ def parsed(messages: DataFrame, topic: str | list[str] | None = None) -> DataFra
     if topic is not None:
         topics = [topic] if isinstance(topic, str) else topic
         messages = messages.filter(F.col("topic").isin(*topics))
+    messages = spread(messages)
     # One parse per message: the one-element explode turns the variant into a
     # plain column, so the many field lookups below never re-parse the text.
     return with_payload(messages).select("*", F.explode(F.array(F.try_parse_json(F.col("payload")))).alias("v"))

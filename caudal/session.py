@@ -38,14 +38,16 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows when the scan yields fewer partitions than cores.
+    """Round-robin the rows when the input has fewer partitions than cores.
 
-    A landing table written as one Parquet file arrives as one or two
-    partitions, which would parse every export file in a single task.  Large
-    inputs already come split by the file scan and are left alone.
+    A landing table or message log stored as one small Parquet file is read
+    as one partition, which would decode every file or message in a single
+    task.  Large inputs already arrive split by the file scan and are left as
+    they are.  Streaming DataFrames are left alone.
     """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.text import strip_xml_bom, utf8_text
+from caudal.session import spread
 
 # Vendor rules, in order; the first match wins and matching is case-sensitive.
 # (vendor, topic, path fragments that select it, path suffixes that select it)
@@ -104,7 +105,7 @@ def vendor_files(files: DataFrame, vendor: str) -> DataFrame:
     XML content loses a leading byte-order mark; other text keeps it.
     """
     v, _ = vendor_of(F.col("path"))
-    picked = filter_exports(files).filter(v == vendor)
+    picked = spread(filter_exports(files).filter(v == vendor))
     text = utf8_text("content")
     if vendor == "ITRON":
         text = strip_xml_bom(text)
