@@ -228,6 +228,37 @@ def itron_meters(docs: DataFrame, rebalance: bool = True) -> DataFrame:
     )
 
 
+_HEAD_SCHEMA = T.StructType(_attrs("ID", "SerialNumber", "CollectorSerialNumber") + [T.StructField("_corrupt_record", S)])
+
+
+def itron_meter_heads(docs: DataFrame) -> DataFrame:
+    """Identity of every meter element (ID, serial, collector) without decoding its days.
+
+    Only the element's opening tag is read: it is cut out with a regular
+    expression and parsed as an empty element, so attribute values are still
+    XML-decoded while the day items, which make up nearly all of the text,
+    are skipped.  Used where only the network matters.
+    """
+    fs = "header.Route.RouteSettings.RouteFdcSettings"
+    heads = docs.filter("ok").select(
+        "path",
+        *[c for c in ("file_id", "modification_time") if c in docs.columns],
+        F.col(fs + "._EndDataDate").alias("end_date"),
+        F.posexplode("meters").alias("meter_pos", "fragment"),
+    )
+    tag = F.regexp_extract("fragment", r"^<(\w+)([^>]*?)/?>", 2)
+    parsed = F.from_xml(F.concat(F.lit("<m"), tag, F.lit("/>")), _HEAD_SCHEMA, XML_OPTIONS)
+    return heads.select(
+        *[c for c in heads.columns if c != "fragment"],
+        F.regexp_extract("fragment", r"^<(\w+)", 1).alias("version"),
+        F.explode(F.array(parsed)).alias("h"),
+    ).select(
+        *[c for c in heads.columns if c != "fragment"], "version",
+        F.col("h._ID").alias("id"), F.col("h._SerialNumber").alias("numero_serie"),
+        F.col("h._CollectorSerialNumber").alias("collector"),
+    )
+
+
 def meter_days_all(meters: DataFrame) -> DataFrame:
     """Every daily element of every meter, with all attributes as text.
 
@@ -371,8 +402,10 @@ def itron_topology(docs: DataFrame, meters: DataFrame) -> DataFrame:
     fs = "header.Route.RouteSettings.RouteFdcSettings"
     ap = fs + ".AccessPoint"
     valid = docs.filter("ok")
+    stamp = [F.col("modification_time")] if "modification_time" in docs.columns else [F.lit(None).cast("timestamp")]
+    stamp = [stamp[0].alias("modification_time")]
     gateway = valid.select(
-        "path",
+        "path", *stamp,
         F.lit("gateway").alias("tipo_activo"),
         F.col(ap + "._SerialNumber").alias("serial_number"),
         F.lit("").alias("id"),
@@ -382,11 +415,11 @@ def itron_topology(docs: DataFrame, meters: DataFrame) -> DataFrame:
         F.lit(0).alias("ord"),
     ).filter(F.col(ap).isNotNull())
     coll = valid.select(
-        "path",
+        "path", *stamp,
         F.col(ap + "._SerialNumber").alias("gw"),
         F.posexplode(F.col(ap + ".Collectors.Collector")).alias("pos", "c"),
     ).select(
-        "path",
+        "path", "modification_time",
         F.lit("colector").alias("tipo_activo"),
         F.col("c._SerialNumber").alias("serial_number"),
         F.lit("").alias("id"),
@@ -399,8 +432,9 @@ def itron_topology(docs: DataFrame, meters: DataFrame) -> DataFrame:
         _offset_midnight(F.try_element_at(F.col("c.CollectorStateInformation"), F.lit(-1))["_InformationDate"]).alias("fecha"),
         (F.col("pos") + 1).alias("ord"),
     )
+    mstamp = F.col("modification_time") if "modification_time" in meters.columns else F.lit(None).cast("timestamp")
     mods = meters.select(
-        "path",
+        "path", mstamp.alias("modification_time"),
         F.lit("modulo").alias("tipo_activo"),
         "numero_serie",
         F.coalesce(F.col("id"), F.lit("")).alias("id"),

@@ -74,7 +74,7 @@ def itron_alarms(spark: SparkSession, root: str) -> DataFrame:
 def itron_topology(spark: SparkSession, root: str) -> DataFrame:
     """Dated child-to-parent edges of gateways, collectors and meters."""
     docs = documents(spark, root)
-    return it.itron_topology(docs, it.itron_meters(docs)).select(*it.TOPOLOGY_COLUMNS)
+    return it.itron_topology(docs, it.itron_meter_heads(docs)).select(*it.TOPOLOGY_COLUMNS)
 
 
 def itron_wide(spark: SparkSession, root: str) -> DataFrame:

@@ -46,7 +46,7 @@ def ingest_itron_exports(files: DataFrame, folder: str, batch_id: int = 0) -> di
             readings, paths["readings"], ["version", "id", "numero_serie", "fecha"], latest_first(), "route_id"
         )
         sk.append_parquet(it.alarm_record(days).drop("meter_pos", "day_pos"), paths["alarms"], "data_date", batch_id)
-        sk.append_parquet(it.itron_topology(docs, meters), paths["topology"], "tipo_activo", batch_id)
+        sk.append_parquet(it.itron_topology(docs, it.itron_meter_heads(docs)), paths["topology"], "tipo_activo", batch_id)
         sk.append_parquet(it.rejected_files(docs), paths["rejected_files"], None, batch_id)
         sk.append_parquet(
             cal.filter(F.col("reason").isNotNull()).select(*it.CALIBRATE_COLUMNS[:5], "reason"),
@@ -105,7 +105,7 @@ def pack_readings_gen2(spark: SparkSession, root: str) -> DataFrame:
 def pack_topology(spark: SparkSession, root: str) -> DataFrame:
     """One topology envelope per Itron file."""
     docs = pi.documents(spark, root)
-    return ev.pack_topology(it.itron_topology(docs, it.itron_meters(docs)))
+    return ev.pack_topology(it.itron_topology(docs, it.itron_meter_heads(docs)))
 
 
 def _publish_and_read(spark: SparkSession, df: DataFrame, topic: str, folder: str, header: bool = False) -> DataFrame:
@@ -121,7 +121,7 @@ def itron_export_to_envelopes_gen1(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = run_folder(spark, "producer-gen1")
     docs = pi.documents(spark, root)
-    topo = ev.pack_topology(it.itron_topology(docs, it.itron_meters(docs))).select(
+    topo = ev.pack_topology(it.itron_topology(docs, it.itron_meter_heads(docs))).select(
         F.lit("0002").alias("kind"), "path", F.lit(None).cast("string").alias("numero_serie"),
         F.lit(None).cast("date").alias("data_date"), "value",
     )
@@ -143,7 +143,7 @@ def itron_export_to_envelopes_gen2(spark: SparkSession, root: str) -> DataFrame:
         F.lit("0001").alias("kind"), "path", F.coalesce("part", F.lit(0)).alias("part"),
         F.coalesce("value", ev.empty_readings_envelope()).alias("value"),
     )
-    topo = ev.pack_topology(it.itron_topology(docs, it.itron_meters(docs)), "topologia").select(
+    topo = ev.pack_topology(it.itron_topology(docs, it.itron_meter_heads(docs)), "topologia").select(
         F.lit("0002").alias("kind"), "path", F.lit(0).alias("part"), "value"
     )
     out = with_empty.unionByName(topo)

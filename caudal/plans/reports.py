@@ -42,10 +42,10 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
 def topology_edges(spark: SparkSession, root: str) -> DataFrame:
     """Edges from Itron exports and from topology messages, with tie-break columns."""
     docs = pi.documents(spark, root)
-    files = it.itron_topology(docs, it.itron_meters(docs))
-    stamped = docs.select("path", F.col("modification_time").alias("seen_at"))
-    from_files = files.join(stamped, "path").select(
-        "tipo_activo", "serial_number", "id_padre", "tipo_activo_padre", "fecha", "seen_at",
+    files = it.itron_topology(docs, it.itron_meter_heads(docs))
+    from_files = files.select(
+        "tipo_activo", "serial_number", "id_padre", "tipo_activo_padre", "fecha",
+        F.col("modification_time").alias("seen_at"),
         F.col("ord").cast("bigint").alias("seq"),
     )
     routed = mg.route_envelopes(read_table(spark, root, "meter_messages"))

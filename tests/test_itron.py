@@ -122,7 +122,9 @@ def test_reading_ids_are_stable_across_files(spark):
 
 def test_topology_edges(spark):
     docs = it.itron_documents(files(spark)).filter(F.col("path") == "/landing/ITRON/R9_a.xml")
-    edges = it.itron_topology(docs, it.itron_meters(docs)).collect()
+    edges = it.itron_topology(docs, it.itron_meter_heads(docs)).collect()
+    full = it.itron_topology(docs, it.itron_meters(docs))
+    assert full.exceptAll(it.itron_topology(docs, it.itron_meter_heads(docs))).count() == 0
     got = {(r["tipo_activo"], r["serial_number"]): (r["id"], r["id_padre"], r["tipo_activo_padre"], r["fecha"]) for r in edges}
     assert got[("gateway", "900")][:3] == ("", "", "")
     assert got[("colector", "801")][1:3] == ("900", "gateway")
