@@ -222,3 +222,26 @@ def alarm_raises(alarms: DataFrame) -> DataFrame:
     return long.filter(
         (F.col("value") == "true") & F.col("numero_serie").isNotNull() & (F.col("numero_serie") != "")
     ).select("numero_serie", "fecha_inicio", "alarm", "offset")
+
+
+def landing_file_stream(
+    spark: SparkSession, folder: str, archive_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """New files of a landing folder as a stream, each handed on once and then archived.
+
+    Files are listed recursively; a file moves to ``archive_dir`` after the
+    batch that read it has committed.  Columns follow the landing-folder
+    shape (path, modification_time, length, content).
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+        .option("cleanSource", "archive")
+        .option("sourceArchiveDir", archive_dir)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select(
+        "path", F.col("modificationTime").alias("modification_time"), "length", "content"
+    )
