@@ -23,18 +23,23 @@ def _pulse_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_sums(first: int, last: int) -> list[Column]:
-    """Cumulative pulse sums s_h = p0 + ... + p(h-1) for h in first..last, as decimal(12,0)."""
+def _pulse_sums(first: int, last: int) -> list[Column]:
+    """Cumulative pulse counts s_h = p0 + ... + p(h-1) for h in first..last, as bigint."""
     sums: list[Column] = []
     running: Column = F.lit(0).cast("bigint")
     for h in range(0, last + 1):
         if h >= first:
-            sums.append(running.cast("decimal(12,0)"))
+            sums.append(running)
         if h < 24:
             running = running + F.col(f"p{h}")
     return sums
 
 
+def _prefix_sums(first: int, last: int) -> list[Column]:
+    """The same sums as decimal(12,0), for building values inside one row."""
+    return [s.cast("decimal(12,0)") for s in _pulse_sums(first, last)]
+
+
 def _value(cum: Column) -> Column:
     return (F.col("base") + F.col("weight") * cum).cast("decimal(26,6)")
 
@@ -47,12 +52,12 @@ def hourly_readings(calibrated: DataFrame) -> DataFrame:
     text, so replays of the same day give the same ids.
     """
     df = _pulse_columns(calibrated)
-    values = F.array(*[_value(s) for s in _prefix_sums(0, 23)])
+    sums = F.array(*_pulse_sums(0, 23))
     keep = [c for c in ("file_id", "modification_time", "meter_pos", "day_pos", "route_id") if c in calibrated.columns]
     exploded = df.select(
-        "path", *keep, "version", "id", "numero_serie", "data_date", "unidad", "precision",
-        F.posexplode(values).alias("hour", "valor"),
-    )
+        "path", *keep, "version", "id", "numero_serie", "data_date", "unidad", "precision", "base", "weight",
+        F.posexplode(sums).alias("hour", "pulses_before"),
+    ).withColumn("valor", _value(F.col("pulses_before").cast("decimal(12,0)")))
     fecha_text = offset_hour_text(F.col("data_date"), F.col("hour"))
     fecha = F.timestamp_seconds(F.unix_date("data_date").cast("bigint") * 86400 + (F.col("hour") - 1) * 3600)
     return exploded.select(
@@ -74,13 +79,13 @@ def hourly_readings_end(calibrated: DataFrame) -> DataFrame:
     unidad is the PulseValueUnit Unit text, '' when absent.
     """
     df = _pulse_columns(calibrated)
-    values = F.array(*[_value(s) for s in _prefix_sums(1, 24)])
+    sums = F.array(*_pulse_sums(1, 24))
     keep = [c for c in ("meter_pos", "day_pos") if c in calibrated.columns]
     exploded = df.select(
-        "path", *keep, "version", "id", "numero_serie", "data_date",
+        "path", *keep, "version", "id", "numero_serie", "data_date", "base", "weight",
         F.coalesce(F.col("unit"), F.lit("")).alias("unidad"),
-        F.posexplode(values).alias("pos", "valor"),
-    )
+        F.posexplode(sums).alias("pos", "pulses_before"),
+    ).withColumn("valor", _value(F.col("pulses_before").cast("decimal(12,0)")))
     fecha = F.timestamp_add("HOUR", F.col("pos") + 1, F.col("data_date").cast("timestamp_ntz"))
     return exploded.select(
         "version", "id", "numero_serie", fecha.alias("fecha"), "valor", "unidad", "path",
