@@ -81,17 +81,20 @@ def reading_instant(text: Column | str) -> Column:
     """The instant of a reading's fecha text.
 
     Accepted forms: 'yyyy-MM-ddTHH:mm:ss+01:00' (or any offset) at its offset,
-    and 'yyyy-MM-dd HH:mm:ss' as a UTC wall time.  An hour written with a
-    leading zero and three digits ('010') is read as two digits.  A value with
-    no date, such as 'T00:00:00+01:00', gives null, never today's date.
+    and 'yyyy-MM-dd HH:mm:ss' as a UTC wall time.  An hour written with three
+    digits and a leading zero ('010') is read as two.  A value with no date,
+    such as 'T00:00:00+01:00', gives null, never today's date.  Only
+    fixed-position substring tests and one pattern parse are used, so the
+    expression stays cheap inside generated code.
     """
     t = F.trim(col(text))
-    fixed = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2})([T ])0(\d{2}):", "$1$2$3:")
-    with_offset = F.try_to_timestamp(fixed, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    wall = F.try_to_timestamp(
-        F.concat(fixed, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")
-    )
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}"), F.coalesce(with_offset, wall))
+    three_digit_hour = (F.substring(t, 12, 1) == "0") & (F.substring(t, 15, 1) == ":")
+    fixed = F.when(three_digit_hour, F.concat(F.substring(t, 1, 11), F.substring(t, 13, _REST))).otherwise(t)
+    wall = F.substring(fixed, 11, 1) == " "
+    norm = F.when(
+        wall, F.concat(F.substring(fixed, 1, 10), F.lit("T"), F.substring(fixed, 12, _REST), F.lit("+00:00"))
+    ).otherwise(fixed)
+    return F.try_to_timestamp(norm, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
 
 
 def day_instant(date_text: Column | str, pattern: str) -> Column:

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.text import reading_instant, to_decimal
+from caudal.session import spread
 
 
 def scan_stored_readings(stored: DataFrame) -> DataFrame:
     """Stored readings typed: fecha as an instant, valor as decimal(18,6)."""
-    return stored.select(
+    return spread(stored).select(
         "id", "version", "numero_serie", "unidad",
         reading_instant(F.col("fecha")).alias("fecha"),
         to_decimal(F.col("valor"), 18, 6).alias("valor"),
