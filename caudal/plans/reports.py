@@ -13,6 +13,8 @@ from caudal.operators import quality as qa
 from caudal.operators import readings as rd
 from caudal.operators import stored as st
 from caudal.plans import itron as pi
+from caudal.operators.sinks import read_parquet_table
+from caudal.session import run_folder
 from caudal.sources.tables import read_table
 
 
@@ -121,8 +123,9 @@ def approx_consumption_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def conform_readings(spark: SparkSession, root: str) -> DataFrame:
     """Flat readings fitted to the target readings table, valid or with a reason.
 
-    The run is stamped with origin code 1 (remote reading), the batch user and
-    the latest broker time seen, so a rerun over the same data is identical.
+    Valid rows are written to the target table and rejected ones, with their
+    reason, to a rejects table; the job returns both as stored.  The run is
+    stamped with origin code 1 (remote reading) and a fixed batch user.
     """
     msgs = read_table(spark, root, "meter_messages")
     flat = mg.flat_readings(msgs)
@@ -130,6 +133,13 @@ def conform_readings(spark: SparkSession, root: str) -> DataFrame:
         flat, read_table(spark, root, "supply_points"), read_table(spark, root, "reading_codes"),
         origen_lectura_id=1, usuario="caudal", fecha_creacion=None,
     )
+    folder = run_folder(spark, "conform")
+    qa.write_conformed(out, f"{folder}/lecturas", f"{folder}/rechazadas")
+    valid = read_parquet_table(spark, f"{folder}/lecturas").withColumn("valid", F.lit(True)).withColumn(
+        "reason", F.lit(None).cast("string")
+    )
+    rejected = read_parquet_table(spark, f"{folder}/rechazadas")
+    out = valid.unionByName(rejected, allowMissingColumns=True)
     return out.select(
         "partition", "offset", "id", "activo_codigo_hash", "punto_suministro_id", "fecha_lectura", "valor",
         "precision", "valid", "reason",
