@@ -1,7 +1,7 @@
 """Streaming jobs over the message log and the landing folder, each of (spark, data folder).
 
 The message table is staged once into a watch folder as several Parquet
-files (one per reading day of broker time), and the consumer reads that
+files in broker-time order, and the consumer reads that
 folder as a file stream, so a run has several micro-batches.  Each job runs
 its query to completion (``availableNow``), or stops and restarts it from its
 checkpoint, and returns the table it stored.
@@ -21,16 +21,16 @@ from caudal.sources.tables import read_table
 from caudal.streaming import consumers as cs
 
 
+def _write_in_pieces(df: DataFrame, folder: str, n_rows: int, pieces: int) -> None:
+    """Write ``df`` as several files of at most n_rows / pieces rows each, keeping its order."""
+    per_file = max(1, -(-n_rows // pieces))
+    df.write.option("maxRecordsPerFile", per_file).parquet(folder)
+
+
 def stage_messages(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Copy the message table into ``folder`` as one file per broker day; return it as a stream."""
+    """Copy the message table into ``folder`` as about 32 files in broker-time order; return it as a stream."""
     msgs = read_table(spark, root, "meter_messages")
-    (
-        msgs.withColumn("_day", F.to_date("timestamp"))
-        .repartition("_day")
-        .sortWithinPartitions("timestamp", "partition", "offset")
-        .drop("_day")
-        .write.parquet(folder)
-    )
+    _write_in_pieces(msgs.orderBy("timestamp", "partition", "offset"), folder, msgs.count(), 32)
     return spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", "4").parquet(folder)
 
 
@@ -201,15 +201,9 @@ def stream_alarm_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_exports(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Copy the landing table into ``folder`` as one file per arrival day; return it as a stream."""
+    """Copy the landing table into ``folder`` as about 28 files in arrival order; return it as a stream."""
     files = read_table(spark, root, "export_files")
-    (
-        files.withColumn("_day", F.to_date("modification_time"))
-        .repartition("_day")
-        .sortWithinPartitions("modification_time", "path")
-        .drop("_day")
-        .write.parquet(folder)
-    )
+    _write_in_pieces(files.orderBy("modification_time", "path"), folder, files.count(), 28)
     return (
         spark.readStream.schema(files.schema).option("maxFilesPerTrigger", "3")
         .option("cleanSource", "archive").option("sourceArchiveDir", folder.rstrip("/") + "-leidos")

@@ -96,3 +96,37 @@ def test_replays_brute_force(spark, sf001):
     expected = int((counts > 1).sum())
     assert reports.replayed_stored_readings(spark, sf001).count() == expected
     assert reports.dedupe_stored_readings(spark, sf001).count() == len(counts)
+
+
+def test_failed_sink_is_retried_without_duplicates(spark, sf001, tmp_path):
+    from caudal.plans import streams as st
+    from caudal.streaming import consumers as cs
+
+    watch = str(tmp_path / "watch")
+    schema = spark.read.parquet(f"{sf001}/meter_messages.parquet").schema
+    st.stage_messages(spark, sf001, watch)
+    flag = tmp_path / "fail-once"
+    flag.write_text("x")
+    inner = cs.flat_reading_consumer(str(tmp_path / "readings"), str(tmp_path / "rejects"))
+
+    def flaky(batch, batch_id):
+        inner(batch, batch_id)
+        if flag.exists() and batch_id == 1:
+            flag.unlink()
+            raise RuntimeError("sink unavailable")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "4").parquet(watch)
+        q = cs.run_stream(stream.filter("topic = 'lecturas'"), flaky, str(tmp_path / "cp"), available_now=True)
+        q.awaitTermination()
+
+    try:
+        run()
+        raise AssertionError("the failing batch should stop the query")
+    except Exception as exc:
+        assert "sink unavailable" in str(exc)
+    run()
+    stored = spark.read.parquet(str(tmp_path / "readings"))
+    expected = mg.flat_readings(pm.messages(spark, sf001)).count()
+    assert stored.count() == expected
+    assert stored.select("partition", "offset").distinct().count() == expected
