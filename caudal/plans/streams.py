@@ -28,9 +28,9 @@ def _write_in_pieces(df: DataFrame, folder: str, n_rows: int, pieces: int) -> No
 
 
 def stage_messages(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Copy the message table into ``folder`` as about 32 files in broker-time order; return it as a stream."""
+    """Copy the message table into ``folder`` as about 12 files in broker-time order; return it as a stream."""
     msgs = read_table(spark, root, "meter_messages")
-    _write_in_pieces(msgs.orderBy("timestamp", "partition", "offset"), folder, msgs.count(), 32)
+    _write_in_pieces(msgs.orderBy("timestamp", "partition", "offset"), folder, msgs.count(), 12)
     return spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", "4").parquet(folder)
 
 
@@ -104,12 +104,17 @@ def run_stream(spark: SparkSession, root: str) -> DataFrame:
     watch = f"{folder}/watch"
     stage_messages(spark, root, watch)
     schema = read_table(spark, root, "meter_messages").schema
-    counts = []
+    # The six consumers are independent queries; they run side by side.
+    running = []
     for name, (topic, build, table) in CONSUMERS.items():
         sub = f"{folder}/{name}"
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "4").parquet(watch)
-        _run(stream.filter(F.col("topic") == topic), build(sub), f"{sub}/checkpoint")
-        counts.append((name, spark.read.parquet(f"{sub}/{table}").count()))
+        q = cs.run_stream(stream.filter(F.col("topic") == topic), build(sub), f"{sub}/checkpoint", available_now=True)
+        running.append((name, q, f"{sub}/{table}"))
+    counts = []
+    for name, q, table in running:
+        q.awaitTermination()
+        counts.append((name, spark.read.parquet(table).count()))
     return spark.createDataFrame(counts, "consumer string, n_rows bigint")
 
 
@@ -201,9 +206,9 @@ def stream_alarm_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_exports(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Copy the landing table into ``folder`` as about 28 files in arrival order; return it as a stream."""
+    """Copy the landing table into ``folder`` as about 12 files in arrival order; return it as a stream."""
     files = read_table(spark, root, "export_files")
-    _write_in_pieces(files.orderBy("modification_time", "path"), folder, files.count(), 28)
+    _write_in_pieces(files.orderBy("modification_time", "path"), folder, files.count(), 12)
     return (
         spark.readStream.schema(files.schema).option("maxFilesPerTrigger", "3")
         .option("cleanSource", "archive").option("sourceArchiveDir", folder.rstrip("/") + "-leidos")

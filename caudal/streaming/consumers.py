@@ -131,11 +131,12 @@ def envelope_consumer(
                 ("rejects", rejects, None),
             ]
             for name, df, part in outputs:
-                sinks = []
-                if write_parquet or not jdbc_url:
-                    sinks.append(("parquet", lambda d, n=name, p=part: append_parquet(d, f"{folder}/{n}", p, batch_id)))
-                if jdbc_url:
-                    sinks.append(("jdbc", lambda d, n=name: append_jdbc(d, jdbc_url, n, jdbc_properties)))
+                if not jdbc_url:
+                    append_parquet(df, f"{folder}/{name}", part, batch_id)
+                    continue
+                sinks = [("jdbc", lambda d, n=name: append_jdbc(d, jdbc_url, n, jdbc_properties))]
+                if write_parquet:
+                    sinks.insert(0, ("parquet", lambda d, n=name, p=part: append_parquet(d, f"{folder}/{n}", p, batch_id)))
                 fan_out(df, sinks)
         finally:
             routed.unpersist()
@@ -154,9 +155,13 @@ def vendor_consumer(
         table = builders[vendor](batch, topic) if topic else builders[vendor](batch)
         records = table.drop("topic", "partition", "offset", "timestamp")
         kept = qa.distinct_records(qa.require_keys(records, qa.VENDOR_KEYS[vendor]))
-        sinks = [("parquet", lambda d: append_parquet(d, path, partition_col, batch_id))]
-        if jdbc_url:
-            sinks.append(("jdbc", lambda d: append_jdbc(d, jdbc_url, vendor.lower(), jdbc_properties)))
+        if not jdbc_url:
+            append_parquet(kept, path, partition_col, batch_id)
+            return
+        sinks = [
+            ("parquet", lambda d: append_parquet(d, path, partition_col, batch_id)),
+            ("jdbc", lambda d: append_jdbc(d, jdbc_url, vendor.lower(), jdbc_properties)),
+        ]
         fan_out(kept, sinks)
 
     return process
