@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.functions.text import json_payload, reading_instant, utf8_text
+from caudal.functions.text import json_payload, utf8_text
 from caudal.operators.itron import ALARM_FIELDS
 from caudal.session import spread
 
@@ -302,9 +302,6 @@ def measure_export(measures: DataFrame) -> DataFrame:
     return measures.select("id", F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
 
 
-def reading_fecha(text: Column) -> Column:
-    return reading_instant(text)
-
 
 def inferred_schema(parsed_messages: DataFrame) -> str:
     """The union schema of all parsed payloads, as a DDL type string.

@@ -9,7 +9,6 @@ elements, which spreads one large route over many tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caudal.operators import itron as it
 from caudal.operators import readings as rd

@@ -246,15 +246,11 @@ def store_and_publish_measures(requests: DataFrame, stored: DataFrame, folder: s
     kept.unionByName(latest.select("id", "timestamp", "measure")).write.parquet(table)
     stored_requests = latest.select("offset", "partition", "id", "timestamp", "measure")
     stored_requests.write.parquet(f"{folder}/published_rows")
-    published = spark_of(requests).read.parquet(f"{folder}/published_rows")
+    published = requests.sparkSession.read.parquet(f"{folder}/published_rows")
     sk.publish_messages(mg.measure_export(published), "medidas", folder=folder)
     return table, published
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def measure_ingest_service(spark: SparkSession, root: str) -> DataFrame:
     """The measures table after storing every valid measure request."""
     folder = run_folder(spark, "measures")

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.functions.text import reading_instant
 from caudal.operators import messages as mg
 from caudal.operators.sinks import append_parquet, read_parquet_table
 from caudal.session import run_folder

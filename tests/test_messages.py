@@ -3,8 +3,6 @@
 import json
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from caudal.operators import keys as ky
 from caudal.operators import messages as mg
 from conftest import message_log

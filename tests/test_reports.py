@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from caudal.operators import analytics as an
 from caudal.operators import itron as it
 from caudal.operators import readings as rd
 from caudal.plans import itron as pi
