@@ -149,3 +149,22 @@ SELECT partition, "offset",
 FROM m
 WHERE json_valid(payload)
 """
+
+MEASURE_TABLE_SQL = r"""
+WITH m AS (
+  SELECT partition, "offset", substr(decode(value), instr(decode(value), '{')) AS payload
+  FROM meter_messages
+  WHERE topic = 'medidas' AND instr(decode(value), '{') > 0
+),
+p AS (
+  SELECT partition, "offset", payload,
+    regexp_extract(payload, '"timestamp"\s*:\s*(-?[0-9]+(\.[0-9]+)?)', 1) AS ts_text
+  FROM m WHERE json_valid(payload)
+)
+SELECT partition, "offset",
+  TRY_CAST(json_extract(payload, '$.id') AS BIGINT) AS id,
+  CASE WHEN ts_text <> '' THEN make_timestamp(CAST(CAST(ts_text AS DECIMAL(38,9)) * 1000000 AS BIGINT)) END AS timestamp,
+  TRY_CAST(json_extract(payload, '$.measure') AS BIGINT) AS measure
+FROM p
+WHERE NOT regexp_matches(ts_text, '\.[0-9]{6}[0-9]*[1-9]')
+"""

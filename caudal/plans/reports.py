@@ -212,3 +212,29 @@ WITH c AS (
 )
 SELECT table_name, n_rows, (SELECT count(DISTINCT n_rows) FROM c) = 1 AS matches FROM c
 """
+
+VENDOR_FILE_INVENTORY_SQL = r"""
+WITH f AS (
+  SELECT path, length, modification_time, content,
+    CASE WHEN path LIKE '%/ITRON/%' OR path LIKE '%.xml' THEN 'ITRON'
+         WHEN path LIKE '%/CONTAZARA/%' THEN 'CONTAZARA'
+         WHEN path LIKE '%/IKOR/%' THEN 'IKOR'
+         WHEN path LIKE '%/SAPPEL/%' THEN 'SAPPEL'
+         WHEN path LIKE '%/SENSUS_ELSTER_ARSON/%' THEN 'SENSUS'
+         WHEN path LIKE '%/ABERING/%' THEN 'ABERING'
+         ELSE '' END AS vendor,
+    lower(path) LIKE '%.dat' OR lower(path) LIKE '%.gp2' AS receipt
+  FROM export_files
+),
+g AS (
+  SELECT *,
+    modification_time > min(modification_time) OVER (PARTITION BY md5(content)) AS copy,
+    vendor = 'ITRON' AND NOT receipt
+      AND NOT coalesce(regexp_matches(try(decode(content)), '</Export>\s*$'), false) AS rejected
+  FROM f
+)
+SELECT vendor, CAST(timezone('UTC', modification_time) AS DATE) AS day,
+  count(*) AS n_files, sum(length) AS bytes, count(*) FILTER (WHERE receipt) AS n_receipts,
+  count(*) FILTER (WHERE copy) AS n_copies, count(*) FILTER (WHERE rejected) AS n_rejected
+FROM g GROUP BY vendor, day
+"""

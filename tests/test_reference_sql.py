@@ -50,6 +50,8 @@ CASES = [
     (reports.dedupe_stored_readings, reports.DEDUPE_STORED_READINGS_SQL),
     (reports.reconcile_counts, reports.RECONCILE_COUNTS_SQL),
     (messages.flat_readings, messages.FLAT_READINGS_SQL),
+    (messages.measure_table, messages.MEASURE_TABLE_SQL),
+    (reports.vendor_file_inventory, reports.VENDOR_FILE_INVENTORY_SQL),
 ]
 
 
