@@ -90,3 +90,22 @@ def test_message_plan_reads_only_needed_columns(spark, sf001):
     text = plan_text(pm.flat_readings(spark, sf001))
     assert "EvalPython" not in text
     assert "headers" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_newer_envelopes_stay_under_the_message_limit(spark, sf001):
+    ok, _ = it.calibrate(pi.meter_days_all(spark, sf001))
+    longest = ev.pack_readings_gen2(ok).agg(F.max(F.length("value"))).first()[0]
+    assert longest < 1_000_012
+
+
+def test_readings_do_not_depend_on_partitioning(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/export_files.parquet")
+
+    def readings(df):
+        ok, _ = it.calibrate(it.meter_days_all(it.itron_meters(it.itron_documents(df))))
+        return rd.hourly_readings(ok).select(*rd.HOURLY_COLUMNS)
+
+    one = readings(files.coalesce(1))
+    many = readings(files.repartition(13, "path"))
+    assert one.count() == many.count()
+    assert one.exceptAll(many).count() == 0
