@@ -123,20 +123,36 @@ def daily_consumption(calibrated: DataFrame) -> DataFrame:
     )
 
 
-def hourly_consumption(readings: DataFrame) -> DataFrame:
-    """Water used in each hour: the next hour's reading minus this one.
-
-    The next hour may be hour 0 of the next day's base.  Identical repeated
-    readings count once; a missing next reading gives null.  The window is
-    partitioned by meter, so one meter's hours stay in one task; a meter has
-    at most 24 rows a day, which bounds that partition.
+def hourly_consumption(calibrated: DataFrame) -> DataFrame:
+    """Water used by each meter in each hour: the next hour's reading minus this one.
+
+    Within a meter-day the difference of consecutive readings is exactly the
+    weight times that hour's pulses, so hours 0-22 come from the row itself.
+    Hour 23 ends at the next day's base: one join of meter-days on (meter,
+    day), keyed by day as well as meter, so a meter with many rows still
+    spreads over many tasks.  A missing next day gives null.  Repeated
+    deliveries of a meter-day count once (the latest file).
     """
-    distinct = readings.select(*METER, "fecha", "valor").distinct()
-    w = Window.partitionBy(*METER).orderBy("fecha")
-    nxt = F.lead("fecha").over(w)
-    nxt_val = F.lead("valor").over(w)
-    from_next = F.when(nxt == F.col("fecha") + F.expr("INTERVAL 1 HOUR"), nxt_val - F.col("valor"))
-    return distinct.select(*METER, "fecha", from_next.cast("decimal(27,6)").alias("consumo"))
+    latest = _pulse_columns(latest_meter_days(calibrated))
+    # The last reading of the day is at hour 23: base plus pulses of hours 0-22.
+    last_sum = _pulse_sums(23, 23)[0]
+    last = (F.col("base") + F.col("weight") * last_sum.cast("decimal(12,0)")).cast("decimal(26,6)")
+    days = latest.select(
+        *METER, "data_date", "weight", last.alias("close"),
+        F.array(*[F.col(f"p{h}") for h in range(24)]).alias("p"),
+    )
+    nxt = latest.select(
+        *METER, F.date_sub("data_date", 1).alias("data_date"), F.col("base").alias("next_base")
+    )
+    joined = days.join(nxt, [*METER, "data_date"], "left")
+    per_hour = joined.select(
+        *METER, "data_date", "weight", "close", "next_base", F.posexplode("p").alias("hour", "pulses")
+    )
+    consumo = F.when(
+        F.col("hour") < 23, F.col("weight") * F.col("pulses").cast("decimal(12,0)")
+    ).otherwise(F.col("next_base") - F.col("close"))
+    fecha = F.timestamp_seconds(F.unix_date("data_date").cast("bigint") * 86400 + (F.col("hour") - 1) * 3600)
+    return per_hour.select(*METER, fecha.alias("fecha"), consumo.cast("decimal(27,6)").alias("consumo"))
 
 
 def meter_day_completeness(meter_days: DataFrame) -> DataFrame:
@@ -202,25 +218,23 @@ def local_day_hour(fecha: Column) -> tuple[Column, Column]:
     return F.date_from_unix_date(F.floor(secs / 86400).cast("int")), (F.floor(secs / 3600) % 24).cast("int")
 
 
-def leak_meter_days(alarms: DataFrame, hourly_use: DataFrame) -> DataFrame:
+def leak_meter_days(alarms: DataFrame, calibrated: DataFrame) -> DataFrame:
     """Meter-days whose leak flag is 'true', with consumption in hours 2, 3 and 4.
 
-    The night sum comes from hourly consumption at +01:00 local hours 2-4 of
-    the day; both sides are keyed by meter and day before the join, so only
-    flagged days and three hours per meter-day are shuffled.
+    The night sum is the weight times the pulses of those hours, taken from
+    the latest delivery of the meter-day; hour 0 starts at 00:00 +01:00.
+    Both sides are keyed by (meter, day) before the join.
     """
     leaks = (
         alarms.filter(F.col("alarma_fuga") == "true")
         .select("numero_serie", "id", "data_date")
         .distinct()
     )
-    day, hour = local_day_hour(F.col("fecha"))
-    night = (
-        hourly_use.select("numero_serie", "id", day.alias("data_date"), hour.alias("h"), "consumo")
-        .filter(F.col("h").isin(2, 3, 4))
-        .groupBy("numero_serie", "id", "data_date")
-        .agg(F.sum(F.coalesce("consumo", F.lit(0))).alias("night"))
-    )
+    latest = _pulse_columns(latest_meter_days(calibrated))
+    night_pulses = (F.col("p2") + F.col("p3") + F.col("p4")).cast("decimal(12,0)")
+    night = latest.select(
+        "numero_serie", "id", "data_date", (F.col("weight") * night_pulses).alias("night")
+    ).groupBy("numero_serie", "id", "data_date").agg(F.sum("night").alias("night"))
     return leaks.join(night, ["numero_serie", "id", "data_date"], "left").select(
         "numero_serie", "id", "data_date",
         F.coalesce(F.col("night"), F.lit(0)).cast("decimal(30,6)").alias("night"),

@@ -87,14 +87,10 @@ def daily_consumption(spark: SparkSession, root: str) -> DataFrame:
     return rd.daily_consumption(ok).select(*rd.METER, "data_date", "consumo", "cierre")
 
 
-def latest_hourly_readings(spark: SparkSession, root: str) -> DataFrame:
-    ok, _ = it.calibrate(meter_days_all(spark, root))
-    return rd.hourly_readings(rd.latest_meter_days(ok))
-
-
 def hourly_consumption(spark: SparkSession, root: str) -> DataFrame:
     """Water used per meter and hour, from consecutive readings."""
-    return rd.hourly_consumption(latest_hourly_readings(spark, root))
+    ok, _ = it.calibrate(meter_days_all(spark, root))
+    return rd.hourly_consumption(ok)
 
 
 def meter_day_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -110,5 +106,6 @@ def register_regressions(spark: SparkSession, root: str) -> DataFrame:
 
 def leak_meter_days(spark: SparkSession, root: str) -> DataFrame:
     """Leak-flagged meter-days with their night-time consumption."""
-    alarms = it.alarm_record(meter_days_all(spark, root))
-    return rd.leak_meter_days(alarms, hourly_consumption(spark, root))
+    days = meter_days_all(spark, root)
+    ok, _ = it.calibrate(days)
+    return rd.leak_meter_days(it.alarm_record(days), ok)

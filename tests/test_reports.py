@@ -74,3 +74,30 @@ def test_late_report_counts_every_parsable_reading(spark, sf001):
     rep = reports.late_message_report(spark, sf001)
     assert rep.filter(F.col("n_late") > F.col("n")).count() == 0
     assert rep.agg(F.sum("n")).first()[0] > 0
+
+
+def test_hourly_consumption_brute_force(spark, sf001):
+    ok, _ = it.calibrate(pi.meter_days_all(spark, sf001))
+    readings = rd.hourly_readings(rd.latest_meter_days(ok)).select("version", "id", "numero_serie", "fecha", "valor")
+    pdf = readings.toPandas().sort_values(["version", "id", "numero_serie", "fecha"])
+    expected = {}
+    for key, grp in pdf.groupby(["version", "id", "numero_serie"]):
+        rows = list(grp.itertuples(index=False))
+        for a, b in zip(rows, rows[1:] + [None]):
+            nxt = b.valor - a.valor if b is not None and (b.fecha - a.fecha).total_seconds() == 3600 else None
+            expected[(*key, a.fecha.to_pydatetime())] = nxt
+    got = {
+        (r["version"], r["id"], r["numero_serie"], r["fecha"]): r["consumo"]
+        for r in pi.hourly_consumption(spark, sf001).collect()
+    }
+    assert got == expected
+
+
+def test_leak_night_brute_force(spark, sf001):
+    got = {(r["numero_serie"], r["id"], r["data_date"]): r["night"] for r in pi.leak_meter_days(spark, sf001).collect()}
+    use = pi.hourly_consumption(spark, sf001).toPandas()
+    use["local"] = use["fecha"] + __import__("pandas").Timedelta(hours=1)
+    use = use[use["local"].dt.hour.isin([2, 3, 4])]
+    for (serie, mid, day), night in got.items():
+        sub = use[(use["numero_serie"] == serie) & (use["id"] == mid) & (use["local"].dt.date == day)]
+        assert night == sum((v for v in sub["consumo"] if v is not None), start=type(night)(0))
