@@ -148,7 +148,10 @@ def upsert_table(
     """
     from pyspark.sql import Window
 
+    from caudal.session import shared_root
+
     spark = new.sparkSession
+    shared_root(spark)
     pcol = PART_PREFIX + partition_col
     incoming = new.withColumn(pcol, F.col(partition_col).cast("string"))
     try:

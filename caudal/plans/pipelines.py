@@ -18,7 +18,7 @@ from caudal.operators import messages as mg
 from caudal.operators import readings as rd
 from caudal.operators import sinks as sk
 from caudal.plans import itron as pi
-from caudal.session import run_folder
+from caudal.session import run_folder, shared_root
 from caudal.sources.tables import read_table
 
 def latest_first() -> list:
@@ -34,6 +34,7 @@ def ingest_itron_exports(files: DataFrame, folder: str, batch_id: int = 0) -> di
     by route; re-running the same files adds no rows.  The decoded meter-days
     are checkpointed once and feed all four outputs.
     """
+    shared_root(files.sparkSession)
     docs = it.itron_documents(files).persist()
     try:
         meters = it.itron_meters(docs)
@@ -212,6 +213,7 @@ def assign_ids(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
+    shared_root(requests.sparkSession)
     top = stored.select("id").unionByName(requests.select("id")).agg(F.max("id").alias("m")).first()["m"] or 0
     blank = requests.filter(F.col("id").isNull()).orderBy("offset", "partition")
     placed = (
