@@ -177,7 +177,12 @@ def _updates(spark: SparkSession, agg: DataFrame, folder: str) -> DataFrame:
         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    return read_parquet_table(spark, f"{folder}/updates")
+    try:
+        return read_parquet_table(spark, f"{folder}/updates")
+    except Exception as exc:  # every batch was empty: nothing was written
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], agg.schema)
 
 
 def stream_hourly_consumption(spark: SparkSession, root: str) -> DataFrame:
