@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.operators import itron as it
+from caudal.operators import patterns as pt
 from caudal.operators import readings as rd
 from caudal.sources.tables import read_table
 
@@ -109,3 +110,16 @@ def leak_meter_days(spark: SparkSession, root: str) -> DataFrame:
     days = meter_days_all(spark, root)
     ok, _ = it.calibrate(days)
     return rd.leak_meter_days(it.alarm_record(days), ok)
+
+
+def leak_fraud_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Meters grouped by consumption and alarm pattern; high clusters and far members merit a visit."""
+    days = meter_days_all(spark, root)
+    ok, _ = it.calibrate(days)
+    return pt.cluster_meters(pt.meter_profiles(ok, it.alarm_record(days))).select(*pt.CLUSTER_COLUMNS)
+
+
+def consumption_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every meter-day scored against the trend of the meter's earlier days, anomalies flagged."""
+    ok, _ = it.calibrate(meter_days_all(spark, root))
+    return pt.consumption_forecast(rd.daily_consumption(ok)).select(*pt.FORECAST_COLUMNS)
