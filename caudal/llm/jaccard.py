@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from caudal.llm.components import connected_components
 from caudal.llm.shingles import mix, pieces, shingle_sets
-from caudal.llm.storage import is_empty, stored
+from caudal.llm.storage import stored
 
 #: Counters of the frequency table; 4 MB whatever the corpus.
 BINS = 1 << 20
@@ -173,8 +173,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Fewer words than ``width`` are one shingle; null and wordless texts have
     none and link with nothing.  Equal sets are one node from the start, so
     copies cost nothing, and repeated rows share a component.  A null id is no
-    candidate for the smallest.  ``leaders`` rounds compare each token's
-    group with one member; the pairs these leave open are then all compared.
+    candidate for the smallest.  Each token's group is first compared with
+    ``leaders`` of its members; the pairs this leaves open are then all compared.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -188,54 +188,50 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # one text stands for each set: the smallest id, or any text of a set with no id
     nodes = groups.select("node").distinct()
-    chosen = rows.groupBy("node").agg(F.min("id").alias("id"), F.min("n").alias("n")).join(nodes, "node")
-    chosen = stored(chosen, "chosen")
-    picked = texts.join(chosen.select("id").distinct(), texts["id"].eqNullSafe(chosen["id"]), "left_semi")
-    sets = stored(
-        picked.select("text").mapInArrow(emit_sets(width, percent, classes), "node long, tokens binary, second binary").dropDuplicates(["node"]),
-        "whole-sets",
-    )
+    chosen = stored(rows.groupBy("node").agg(F.min("id").alias("id"), F.min("n").alias("n")).join(nodes, "node"), "chosen")
+
     # prefix tokens that no other set has cannot be shared, which bounds the overlap with any partner
     matched = groups.groupBy("node").agg(F.count("*").alias("matched")).join(chosen.select("node", "n"), "node")
     first = F.expr(f"n - ({percent} * n + 99) div 100 + 1")
     groups = stored(groups.join(matched.select("node", "n", (F.col("n") - first + F.col("matched")).alias("most")), "node"), "sized-groups")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that link."""
-        x = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"), F.col("second").alias("x2"))
-        y = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"), F.col("second").alias("y2"))
-        return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", "x2", "y2").mapInArrow(verify(percent), "a long, b long")
+        """The pairs (a, b) that link; only the texts of these pairs are read again."""
+        pairs = stored(pairs, "pairs")
+        needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(chosen, "node").select("node", "id"), "needed")
+        picked = texts.join(needed.select(F.col("id").alias("wanted")).distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
+        sets = picked.select("text").mapInArrow(emit_sets(width, percent, classes), "node long, tokens binary, second binary")
+        sets = stored(sets.join(needed, "node", "left_semi").dropDuplicates(["node"]), "whole-sets")
+        x = pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"), F.col("second").alias("x2")), "a")
+        y = pairs.join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"), F.col("second").alias("y2")), "b")
+        return x.join(y, ["a", "b"]).select("a", "b", "x", "y", "x2", "y2").mapInArrow(verify(percent), "a long, b long")
 
     close = F.expr(f"100 * least(most, cap) >= {percent} * (n + m - least(most, cap))")
     first_common = F.expr(
         f"100 * least(n - place, m - spot) >= {percent} * (n + m - least(n - place, m - spot))"
         " and array_intersect(own, theirs)[0] = token"
     )
-    columns = (("node", "b"), ("n", "m"), ("most", "cap"), ("root", "other"))
-    links = None
-    labels = nodes.select("node", F.col("node").alias("root"))
-    for r in range(leaders + 1):
-        labelled = groups.join(labels, "node")
-        if r < leaders:
-            # the member with the fewest tokens of its own is closest to all others
-            central = (F.col("n") - F.col("most")) * 1_000_000 + F.pmod(F.xxhash64("node", F.lit(r)), F.lit(1_000_000))
-            leader = labelled.groupBy("token").agg(*(F.min_by(c, central).alias(d) for c, d in columns))
-            pairs = labelled.join(leader, "token")
-        else:
-            # the component with most members in a token's group needs no comparison inside
-            main = labelled.groupBy("token", "root").count().groupBy("token").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
-            # a pair is taken at its first common token, before which the two sets have nothing in common
-            own = F.transform(F.array_sort(F.collect_list(F.struct("place", "token"))), lambda x: x["token"])
-            mixed = labelled.join(main.where("roots > 1"), "token").join(groups.groupBy("node").agg(own.alias("own")), "node")
-            rest = mixed.where("root <> main").select("token", *(F.col(c).alias(d) for c, d in (*columns, ("place", "spot"), ("own", "theirs"))))
-            pairs = mixed.join(rest, "token").where("root = main or node < b").where(first_common)
-        pairs = pairs.where(F.col("root") != F.col("other")).where(close).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-        found = stored(compared(pairs), "links")
-        if is_empty(found):
-            continue
-        links = found if links is None else links.union(found)
-        joined = stored(connected_components(links), "labels")
-        labels = nodes.join(joined, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    columns = (("node", "b"), ("n", "m"), ("most", "cap"))
+    pair = F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")
+    # the member with the fewest tokens of its own is closest to all others; ties are broken in several ways
+    central = [(F.col("n") - F.col("most")) * 1_000_000 + F.pmod(F.xxhash64("node", F.lit(r)), F.lit(1_000_000)) for r in range(leaders)]
+    leader = groups.groupBy("token").agg(
+        F.array(*(F.struct(*(F.min_by(c, order).alias(d) for c, d in columns)) for order in central)).alias("leaders")
+    )
+    stars = groups.join(leader.select("token", F.explode(F.array_distinct("leaders")).alias("leader")).select("token", "leader.*"), "token")
+    links = stored(compared(stars.where("node <> b").where(close).select(*pair).distinct()), "links")
+    labels = nodes.join(stored(connected_components(links), "labels"), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+
+    # the component with most members in a token's group needs no comparison inside
+    labelled = groups.join(stored(labels, "labels"), "node")
+    main = labelled.groupBy("token", "root").count().groupBy("token").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
+    # a pair is taken at its first common token, before which the two sets have nothing in common
+    own = F.transform(F.array_sort(F.collect_list(F.struct("place", "token"))), lambda x: x["token"])
+    mixed = labelled.join(main.where("roots > 1"), "token").join(groups.groupBy("node").agg(own.alias("own")), "node")
+    rest = mixed.where("root <> main").select("token", *(F.col(c).alias(d) for c, d in (*columns, ("root", "other"), ("place", "spot"), ("own", "theirs"))))
+    across = mixed.join(rest, "token").where("root <> other and (root = main or node < b)").where(close).where(first_common)
+    links = links.union(stored(compared(across.select(*pair).distinct()), "links"))
+    labels = stored(connected_components(links), "labels")
 
     labelled = rows.join(labels, "node", "left").withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "node")))
     lowest = labelled.where("root is not null").groupBy("root").agg(F.min("id").alias("lowest"))
