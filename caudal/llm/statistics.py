@@ -9,7 +9,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
 #: Whole numbers that ``text_statistics`` counts in each text.
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_chars", "n_upper", "n_marks", "n_distinct")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_chars", "n_upper", "n_marks")
 
 
 def places_of_repeats(placed: Column) -> Column:
@@ -45,7 +45,7 @@ def text_statistics(docs: DataFrame, text_col: str, keep: list[str], width: int
     split = split.select(
         *keep,
         text,
-        F.filter(F.split(text, SPACE), lambda w: w != "").alias(words),
+        F.array_remove(F.split(text, SPACE), "").alias(words),
         F.filter(F.split(text, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]")).alias(lines),
     )
     split = split.select(
@@ -74,7 +74,6 @@ def text_statistics(docs: DataFrame, text_col: str, keep: list[str], width: int
         "n_chars": F.length(text),
         "n_upper": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_marks": F.regexp_count(text, F.lit(r"[!?|=_{}\[\]\\]")),
-        "n_distinct": F.size(F.array_distinct(words)),
     }
     return split.select(*keep, F.struct(*(counts[c].cast("long").alias(c) for c in COUNTS)).alias(name("stats")))
 
@@ -86,7 +85,6 @@ RATIOS = {
     "dup_lines": "stats.n_dup_lines / greatest(stats.n_lines, 1)",
     "upper": "stats.n_upper / greatest(stats.word_chars, 1)",
     "marks": "stats.n_marks / greatest(stats.word_chars, 1)",
-    "sameness": "1 - stats.n_distinct / greatest(stats.n_words, 1)",
     "long_words": "stats.word_chars / greatest(stats.n_words, 1)",
     "few_words": "-stats.n_words",
 }
