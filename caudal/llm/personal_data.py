@@ -31,7 +31,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-NUMBER = re.compile(r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9])*")
+NUMBER = re.compile(r"[+(]?[0-9](?:(?: \(|\)[ -]?|[ .-])?[0-9])*")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from caudal.llm.shingles import BASE, INVERSE, mix, pieces, powers, utf8
 from caudal.llm.storage import stored
 
-GRAM = 16
+GRAM = 24
 #: Windows in a fragment at most; a longer run becomes several.
 RUN = 64
 #: Bits of the filter for hashes found in several texts; 32 MB whatever the corpus.
@@ -155,6 +155,17 @@ def repeated_spans(grams: np.ndarray, fragments: list[bytes], owners: np.ndarray
     inner = np.arange(len(frag)) - np.repeat(np.cumsum(number) - number, number)
     start = begin[frag] + inner
     left = sizes[frag] - inner
+    # a suffix whose first `length` bytes stand nowhere else is in no repeat and need not be sorted
+    running = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum((text.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(text)), out=running[1:])
+    window = (running[start + length] - running[start]) * powers(INVERSE, len(text))[start]
+    order = np.argsort(window)
+    same = window[order][1:] == window[order][:-1]
+    twice = np.zeros(len(window), bool)
+    twice[order[1:][same]] = twice[order[:-1][same]] = True
+    start, frag, inner, left = start[twice], frag[twice], inner[twice], left[twice]
+    if not len(start):
+        return [[] for _ in fragments]
     rows = np.lib.stride_tricks.sliding_window_view(text, RUN + length - 1)[start]
     rows[np.arange(rows.shape[1]) >= left[:, None]] = 0
     order = np.argsort(np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel(), kind="stable")
@@ -173,9 +184,22 @@ def repeated_spans(grams: np.ndarray, fragments: list[bytes], owners: np.ndarray
     out: list[list[tuple[int, int]]] = [[] for _ in fragments]
     if len(keep):
         owner, frag, inner = owners[frag[keep]], frag[keep].tolist(), inner[keep].tolist()
+        # longer repeats come first, so each suffix needs only the first with a smaller owner
+        owned = owner.tolist()
+        after = list(range(1, len(owned) + 1))
+        waiting = list(range(len(owned) + 1))
         for first, last, size, lowest in maximal_repeats(common[keep], before[keep], owner, length):
-            for i in (np.flatnonzero(owner[first : last + 1] > lowest) + first).tolist():
-                out[frag[i]].append((inner[i], inner[i] + size))
+            i, previous = waiting[first], None
+            while i <= last:
+                if owned[i] > lowest:
+                    out[frag[i]].append((inner[i], inner[i] + size))
+                    if previous is None:
+                        waiting[first] = after[i]
+                    else:
+                        after[previous] = after[i]
+                else:
+                    previous = i
+                i = after[i]
     return out
 
 
