@@ -215,13 +215,9 @@ def generic_readings_table(messages: DataFrame) -> DataFrame:
     df = parsed(messages, ["lecturas", "lecturasgenericas"]).filter(F.col("v").isNotNull())
     v = F.col("v")
     arr = vget(v, "$.lecturas", "array<variant>")
-    last_group = F.try_element_at(arr, F.lit(-1))
-    nested = vget(last_group, "$.Datolecturas", "array<variant>")
-    reading = (
-        F.when(F.col("topic") == "lecturas", v)
-        .when(nested.isNotNull(), F.try_element_at(nested, F.lit(-1)))
-        .otherwise(last_group)
-    )
+    # a group is a list of readings or a reading itself; the last group may be empty
+    readings = F.flatten(F.transform(arr, lambda g: F.coalesce(vget(g, "$.Datolecturas", "array<variant>"), F.array(g))))
+    reading = F.when(F.col("topic") == "lecturas", v).otherwise(F.try_element_at(readings, F.lit(-1)))
     out = df.select(
         "partition", "offset", reading.alias("r"),
         F.coalesce(vget(v, "$.fabricante"), F.lit("")).alias("fabricante"),

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.functions.text import offset_hour_text, to_int, uuid_shaped
+from caudal.functions.text import offset_hour_text, to_long, uuid_shaped
 
 
 def _pulse_columns(df: DataFrame) -> DataFrame:
-    """Add p0..p23: each pulse as a 32-bit integer, 0 when null or not a number."""
+    """Add p0..p23: each pulse as a 64-bit integer, 0 when null or not a number."""
     return df.select(
         "*",
-        *[F.coalesce(to_int(F.try_element_at("pulses", F.lit(k + 1))), F.lit(0)).alias(f"p{k}") for k in range(24)],
+        *[F.coalesce(to_long(F.try_element_at("pulses", F.lit(k + 1))), F.lit(0)).alias(f"p{k}") for k in range(24)],
     )
 
 
@@ -36,8 +36,8 @@ def _pulse_sums(first: int, last: int) -> list[Column]:
 
 
 def _prefix_sums(first: int, last: int) -> list[Column]:
-    """The same sums as decimal(12,0), for building values inside one row."""
-    return [s.cast("decimal(12,0)") for s in _pulse_sums(first, last)]
+    """The same sums as decimal(18,0), for building values inside one row."""
+    return [s.cast("decimal(18,0)") for s in _pulse_sums(first, last)]
 
 
 def _value(cum: Column) -> Column:
@@ -57,7 +57,7 @@ def hourly_readings(calibrated: DataFrame) -> DataFrame:
     exploded = df.select(
         "path", *keep, "version", "id", "numero_serie", "data_date", "unidad", "precision", "base", "weight",
         F.posexplode(sums).alias("hour", "pulses_before"),
-    ).withColumn("valor", _value(F.col("pulses_before").cast("decimal(12,0)")))
+    ).withColumn("valor", _value(F.col("pulses_before").cast("decimal(18,0)")))
     fecha_text = offset_hour_text(F.col("data_date"), F.col("hour"))
     fecha = F.timestamp_seconds(F.unix_date("data_date").cast("bigint") * 86400 + (F.col("hour") - 1) * 3600)
     return exploded.select(
@@ -85,7 +85,7 @@ def hourly_readings_end(calibrated: DataFrame) -> DataFrame:
         "path", *keep, "version", "id", "numero_serie", "data_date", "base", "weight",
         F.coalesce(F.col("unit"), F.lit("")).alias("unidad"),
         F.posexplode(sums).alias("pos", "pulses_before"),
-    ).withColumn("valor", _value(F.col("pulses_before").cast("decimal(12,0)")))
+    ).withColumn("valor", _value(F.col("pulses_before").cast("decimal(18,0)")))
     fecha = F.timestamp_add("HOUR", F.col("pos") + 1, F.col("data_date").cast("timestamp_ntz"))
     return exploded.select(
         "version", "id", "numero_serie", fecha.alias("fecha"), "valor", "unidad", "path",
@@ -136,7 +136,7 @@ def hourly_consumption(calibrated: DataFrame) -> DataFrame:
     latest = _pulse_columns(latest_meter_days(calibrated))
     # The last reading of the day is at hour 23: base plus pulses of hours 0-22.
     last_sum = _pulse_sums(23, 23)[0]
-    last = (F.col("base") + F.col("weight") * last_sum.cast("decimal(12,0)")).cast("decimal(26,6)")
+    last = (F.col("base") + F.col("weight") * last_sum.cast("decimal(18,0)")).cast("decimal(26,6)")
     days = latest.select(
         *METER, "data_date", "weight", last.alias("close"),
         F.array(*[F.col(f"p{h}") for h in range(24)]).alias("p"),
@@ -149,7 +149,7 @@ def hourly_consumption(calibrated: DataFrame) -> DataFrame:
         *METER, "data_date", "weight", "close", "next_base", F.posexplode("p").alias("hour", "pulses")
     )
     consumo = F.when(
-        F.col("hour") < 23, F.col("weight") * F.col("pulses").cast("decimal(12,0)")
+        F.col("hour") < 23, F.col("weight") * F.col("pulses").cast("decimal(18,0)")
     ).otherwise(F.col("next_base") - F.col("close"))
     fecha = F.timestamp_seconds(F.unix_date("data_date").cast("bigint") * 86400 + (F.col("hour") - 1) * 3600)
     return per_hour.select(*METER, fecha.alias("fecha"), consumo.cast("decimal(27,6)").alias("consumo"))
@@ -197,7 +197,7 @@ def register_regressions(daily: DataFrame) -> DataFrame:
     lowest = F.least(*[F.col(f"p{k}") for k in range(24)])
     neg = df.filter(lowest < 0).select(
         "numero_serie", "id", "data_date", F.lit("negative_pulse").alias("kind"),
-        (F.col("weight") * lowest.cast("decimal(12,0)")).cast("decimal(27,6)").alias("delta"),
+        (F.col("weight") * lowest.cast("decimal(18,0)")).cast("decimal(27,6)").alias("delta"),
     )
     w = Window.partitionBy("version", "id", "numero_serie").orderBy("data_date")
     prev = F.lag("cierre").over(w)
@@ -231,7 +231,7 @@ def leak_meter_days(alarms: DataFrame, calibrated: DataFrame) -> DataFrame:
         .distinct()
     )
     latest = _pulse_columns(latest_meter_days(calibrated))
-    night_pulses = (F.col("p2") + F.col("p3") + F.col("p4")).cast("decimal(12,0)")
+    night_pulses = (F.col("p2") + F.col("p3") + F.col("p4")).cast("decimal(18,0)")
     night = latest.select(
         "numero_serie", "id", "data_date", (F.col("weight") * night_pulses).alias("night")
     ).groupBy("numero_serie", "id", "data_date").agg(F.sum("night").alias("night"))

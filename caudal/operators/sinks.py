@@ -32,7 +32,8 @@ def append_parquet(df: DataFrame, path: str, partition_col: str | None, batch_id
         pcol = PART_PREFIX + partition_col
         out = out.withColumn(pcol, F.col(partition_col).cast("string"))
         parts.append(pcol)
-        out = out.repartition(pcol)
+        # one dominant value is split among several tasks
+        out = out.hint("rebalance", F.col(pcol))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -141,10 +142,13 @@ def upsert_table(
 ) -> None:
     """Merge rows into a Parquet table by key: a newer row (by ``order``) replaces an older one.
 
-    Only the partitions the new rows touch are read and rewritten, with
-    dynamic partition overwrite.  The merged rows are checkpointed to the
-    shared folder first, so the partitions being replaced are no longer read
-    when they are written.  Merging the same rows again gives the same table.
+    Stored rows are found by key wherever they lie, so a row whose partition
+    value changed leaves its old partition.  Only partitions that the new rows
+    enter or leave are read and rewritten, with dynamic partition overwrite.
+    A partition that loses its last row keeps one row of nulls, which
+    :func:`read_merged` skips.  The merged rows are checkpointed to the shared
+    folder first, so the partitions being replaced are no longer read when
+    they are written.  Merging the same rows again gives the same table.
     """
     from pyspark.sql import Window
 
@@ -154,11 +158,15 @@ def upsert_table(
     shared_root(spark)
     pcol = PART_PREFIX + partition_col
     incoming = new.withColumn(pcol, F.col(partition_col).cast("string"))
+    same = F.xxhash64(*key).alias("_key")
+    left = None
     try:
-        existing = spark.read.parquet(path)
-        touched = incoming.select(pcol).distinct()
-        old = existing.join(touched, pcol, "left_semi").select(*incoming.columns)
+        existing = read_merged(spark, path, incoming.schema)
+        moved = existing.select(pcol, same).join(incoming.select(same).distinct(), "_key", "left_semi").select(pcol)
+        touched = incoming.select(pcol).union(moved).distinct().checkpoint()
+        old = existing.join(touched, existing[pcol].eqNullSafe(touched[pcol]), "left_semi")
         both = old.unionByName(incoming)
+        left = touched
     except Exception as exc:  # no table yet: the first merge creates it
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
@@ -166,10 +174,21 @@ def upsert_table(
     w = Window.partitionBy(*key).orderBy(*order)
     merged = both.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
     merged = merged.checkpoint()
+    if left is not None:
+        filled = merged.select(F.col(pcol).alias("_filled")).distinct()
+        emptied = left.join(filled, F.col(pcol).eqNullSafe(F.col("_filled")), "left_anti")
+        merged = merged.unionByName(emptied, allowMissingColumns=True)
     (
-        merged.repartition(pcol)
+        merged.hint("rebalance", F.col(pcol))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(pcol)
         .parquet(path)
     )
+
+
+def read_merged(spark, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The rows of a table written by :func:`upsert_table`."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(path)
+    return df.filter(F.coalesce(*[F.col(c).cast("string") for c in df.columns if not c.startswith(PART_PREFIX)]).isNotNull())

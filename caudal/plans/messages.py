@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from caudal.functions.text import strip_xml_bom, utf8_text
 from caudal.operators import keys as ky
 from caudal.operators import messages as mg
-from caudal.sources.exports import vendor_of
 from caudal.sources.tables import read_table
 
 
@@ -101,7 +100,7 @@ def contazara_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Payloads with what precedes them stripped: JSON messages and Itron XML files."""
+    """Payloads with what precedes them stripped: JSON messages and export files."""
     ok, _ = mg.clean_json(messages(spark, root))
     js = ok.select(
         F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("source_id"),
@@ -109,8 +108,7 @@ def clean_payloads(spark: SparkSession, root: str) -> DataFrame:
         F.col("payload"),
     )
     files = read_table(spark, root, "export_files")
-    vendor, _ = vendor_of(F.col("path"))
-    xml = files.filter(vendor == "ITRON").select(
+    xml = files.select(
         F.col("path").alias("source_id"), F.lit("xml").alias("kind"), strip_xml_bom(utf8_text("content")).alias("payload")
     )
     return js.unionByName(xml)

@@ -26,19 +26,23 @@ def latest_first() -> list:
     return [F.col("modification_time").desc_nulls_last(), F.col("path").desc(), F.col("day_pos").desc()]
 
 
-def ingest_itron_exports(files: DataFrame, folder: str, batch_id: int = 0) -> dict[str, str]:
+def ingest_itron_exports(files: DataFrame, folder: str, batch_id: int | None = None) -> dict[str, str]:
     """Decode a landing folder's Itron exports and store readings, alarms, topology and rejects.
 
     Readings are merged into ``<folder>/readings`` by (version, id,
     numero_serie, fecha), the copy from the latest file winning, partitioned
-    by route; re-running the same files adds no rows.  The decoded meter-days
-    are checkpointed once and feed all four outputs.
+    by route; re-running the same files adds no rows.  Alarms, topology and
+    rejects are kept per batch; unless given, the batch id follows from the
+    files' paths and stamps, so another delivery never replaces them.  The
+    decoded meter-days are checkpointed once and feed all four outputs.
     """
     shared_root(files.sparkSession)
+    if batch_id is None:
+        batch_id = files.agg(F.bit_xor(F.xxhash64("path", "modification_time"))).first()[0] or 0
     docs = it.itron_documents(files).persist()
     try:
         meters = it.itron_meters(docs)
-        days = it.meter_days_all(meters).checkpoint()
+        days = it.meter_days_all(meters).drop("collectors").checkpoint()
         cal = it.with_calibration(days)
         ok = cal.filter(F.col("reason").isNull())
         readings = rd.hourly_readings(ok).select(*rd.HOURLY_COLUMNS, "route_id", "modification_time", "day_pos")
@@ -64,7 +68,7 @@ def itron_export_ingest(spark: SparkSession, root: str) -> DataFrame:
     files = read_table(spark, root, "export_files")
     paths = ingest_itron_exports(files, folder)
     ingest_itron_exports(files, folder)
-    return spark.read.parquet(paths["readings"]).select(
+    return sk.read_merged(spark, paths["readings"]).select(
         "reading_id", "version", "id", "numero_serie", "fecha", "valor", "unidad", "precision"
     )
 
@@ -85,7 +89,7 @@ def upsert_hourly_readings(spark: SparkSession, root: str) -> DataFrame:
     for week in weeks + weeks[-1:]:
         batch = readings.filter(F.col("week") == F.lit(week)).drop("week")
         sk.upsert_table(batch, f"{folder}/readings", ["reading_id"], order, "data_date")
-    return spark.read.parquet(f"{folder}/readings").select("reading_id", "numero_serie", "fecha", "valor")
+    return sk.read_merged(spark, f"{folder}/readings").select("reading_id", "numero_serie", "fecha", "valor")
 
 
 def _calibrated(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from caudal.operators import itron as it
 from caudal.operators import readings as rd
+from caudal.operators.sinks import read_merged
+from caudal.plans.pipelines import ingest_itron_exports
 from conftest import landing
 
 
@@ -150,3 +152,24 @@ def test_alarm_record_has_all_fields(spark):
     first = rec.orderBy("meter_pos", "day_pos").first()
     assert first["alarma_fuga"] == "true" and first["alarma_bateria"] == "" and first["fecha_fin"] == "2024-01-30"
     assert first["intervalo_tiempo_volumen_flujo_inverso"] == "86400"
+
+
+def test_second_delivery_replaces_readings_and_keeps_alarms(spark, tmp_path):
+    first = landing(spark, [("/landing/ITRON/a.xml", EXPORT, 1)])
+    again = landing(spark, [("/landing/ITRON/b.xml", EXPORT.replace('Route ID="9"', 'Route ID="10"'), 2)])
+    paths = ingest_itron_exports(first, str(tmp_path))
+    before = read_merged(spark, paths["readings"]).count()
+    for files_ in (again, again):
+        ingest_itron_exports(files_, str(tmp_path))
+    stored = read_merged(spark, paths["readings"])
+    assert stored.count() == before == stored.select("version", "id", "numero_serie", "fecha").distinct().count()
+    assert {r["route_id"] for r in stored.select("route_id").distinct().collect()} == {"10"}
+    alarms = spark.read.parquet(paths["alarms"])
+    assert alarms.select("batch_id").distinct().count() == 2
+
+
+def test_large_pulse_counts_are_added_in_full(spark):
+    text = EXPORT.replace(day_attrs([1] * 24), day_attrs([3_000_000_000] + [0] * 23))
+    ok, _ = it.calibrate(it.meter_days_all(it.itron_meters(it.itron_documents(landing(spark, [("/landing/ITRON/a.xml", text, 1)])))))
+    values = {r["valor"] for r in rd.hourly_readings(ok).filter("numero_serie = '001' and hour(fecha) >= 0 and data_date = '2024-01-30'").collect()}
+    assert max(values) == Decimal("3000010.5")

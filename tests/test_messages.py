@@ -86,8 +86,8 @@ def test_split_envelopes_forwards_only_readings(spark):
 def test_generic_tables_take_the_last_element(spark):
     reads = {r["offset"]: r for r in mg.generic_readings_table(log(spark)).collect()}
     assert reads[0]["fecha"] == "2024-01-30 010:00:00" and reads[0]["fabricante"] == "ITRON"
-    # The newer envelope's last group is empty: its last reading is absent.
-    assert 1 not in reads
+    # the newer envelope's last group is empty, so the last reading is that of the group before
+    assert reads[1]["numero_serie"] == "002" and reads[1]["valor"] == "4.25"
     topo = mg.generic_topology_table(log(spark)).collect()
     assert [(r["offset"], r["serial_number"]) for r in topo] == [(2, "801")]
 
