@@ -42,7 +42,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every token in sequences of 1,024."""
-    return pack_documents(docs, vocabulary("byte_bpe_50k.json"), capacity=1024, end_id=2)
+    return pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), capacity=1024, end_id=2)
 
 
 STAGES = [

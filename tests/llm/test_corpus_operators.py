@@ -218,3 +218,10 @@ def test_empty_tables(docs, labels):
     assert quality_rules.judge_documents(none, unmarked).count() == 0
     assert rule_ensemble.classify_quality(none, unmarked).count() == 0
     assert toxicity.score_toxicity(docs, unmarked).count() == docs.count()
+
+
+def test_both_forms_of_the_vocabulary_give_the_same_ids(texts):
+    folder = os.environ["TOKENIZER_DIR"]
+    one, other = (tokens.encoder(os.path.join(folder, f"byte_bpe_50k.{kind}")) for kind in ("json", "tiktoken"))
+    for text in [t or "" for _, t in texts[:30]] + ["a  b\n\n c 'll it's", "<|endoftext|>", "\x1c \x85 x", "日本語 ½ Ⅷ é", "\t\t ", "🙂 ok"]:
+        assert one.ids(text) == other.ids(text)
