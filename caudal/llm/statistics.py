@@ -55,13 +55,13 @@ def text_statistics(docs: DataFrame, text_col: str, keep: list[str], width: int
         lines,
         F.when(
             F.size(words) >= width,
-            F.transform(F.sequence(F.lit(1), F.size(words) - width + 1), lambda i: F.xxhash64(F.slice(words, i, F.lit(width)))),
+            F.transform(F.sequence(F.lit(0), F.size(words) - width), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(width)))),
         )
         .otherwise(F.expr("cast(array() as array<bigint>)"))
         .alias(windows),
     )
     # each step is a column of its own: a lambda would work out an inlined array again for every element
-    ordered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     split = split.withColumn(windows, F.when(F.size(F.array_distinct(windows)) < F.size(windows), ordered))
     split = split.withColumn(windows, places_of_repeats(F.col(windows)))
     counts = {
