@@ -207,10 +207,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return x.join(y, ["a", "b"]).select("a", "b", "x", "y", "x2", "y2").mapInArrow(verify(percent), "a long, b long")
 
     close = F.expr(f"100 * least(most, cap) >= {percent} * (n + m - least(most, cap))")
-    first_common = F.expr(
-        f"100 * least(n - place, m - spot) >= {percent} * (n + m - least(n - place, m - spot))"
-        " and array_intersect(own, theirs)[0] = token"
-    )
+    # at its first common token a pair shares at most what follows in both sets; at later ones it may fail this
+    enough_left = F.expr(f"100 * least(n - place, m - spot) >= {percent} * (n + m - least(n - place, m - spot))")
     columns = (("node", "b"), ("n", "m"), ("most", "cap"))
     pair = F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")
     # the member with the fewest tokens of its own is closest to all others; ties are broken in several ways
@@ -225,11 +223,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # the component with most members in a token's group needs no comparison inside
     labelled = groups.join(stored(labels, "labels"), "node")
     main = labelled.groupBy("token", "root").count().groupBy("token").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
-    # a pair is taken at its first common token, before which the two sets have nothing in common
-    own = F.transform(F.array_sort(F.collect_list(F.struct("place", "token"))), lambda x: x["token"])
-    mixed = labelled.join(main.where("roots > 1"), "token").join(groups.groupBy("node").agg(own.alias("own")), "node")
-    rest = mixed.where("root <> main").select("token", *(F.col(c).alias(d) for c, d in (*columns, ("root", "other"), ("place", "spot"), ("own", "theirs"))))
-    across = mixed.join(rest, "token").where("root <> other and (root = main or node < b)").where(close).where(first_common)
+    mixed = labelled.join(main.where("roots > 1"), "token")
+    rest = mixed.where("root <> main").select("token", *(F.col(c).alias(d) for c, d in (*columns, ("root", "other"), ("place", "spot"))))
+    across = mixed.join(rest, "token").where("root <> other and (root = main or node < b)").where(close).where(enough_left)
     links = links.union(stored(compared(across.select(*pair).distinct()), "links"))
     labels = stored(connected_components(links), "labels")
 
