@@ -22,12 +22,14 @@ LAST = (1 << 63) - 1
 
 
 def line_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line with a word: ``at`` (id, text hash, line number), its ``words`` in lower case and their hash ``h``."""
+    """Every ``line`` with a word, and where it stands: ``at`` (id, text hash, line number)."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"), F.xxhash64(text).alias("copy"), F.posexplode(F.split(text, "\n")).alias("k", "line"))
-    words = F.filter(F.split(F.lower("line"), SPACE), lambda w: w != "")
-    lines = lines.select(F.struct("id", "copy", "k").alias("at"), words.alias("words")).where(F.size("words") > 0)
-    return lines.select("at", "words", F.xxhash64("words").alias("h"))
+    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(F.struct("id", "copy", "k").alias("at"), "line")
+
+
+def words_of(line: Column) -> Column:
+    return F.array_remove(F.split(F.lower(line), SPACE), "")
 
 
 def half_keys(words: Column) -> Column:
@@ -61,7 +63,9 @@ def near_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     keys = distinct.where("halves is not null").select("h", F.explode("halves").alias("key"))
     shared = keys.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key")
     close = stored(keys.join(shared, "key").select("h").distinct().join(distinct.select("h", "first"), "h"), "close-lines")
-    texts = lines.join(close, "h").where(F.col("at") == F.col("first")).select("h", "first", "words").dropDuplicates(["h"])
+    # lines travel as text, which is a third of the size of their words
+    texts = lines.join(close, F.col("at") == F.col("first")).select("h", "first", "line").dropDuplicates(["h"])
+    texts = texts.select("h", "first", words_of(F.col("line")).alias("words"))
     texts = stored(texts, "line-texts")
 
     places = F.sequence(F.lit(0), F.size("words"))
@@ -96,12 +100,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     lines = line_rows(docs, id_col, text_col)
     halves = F.when(F.size("words") >= least_words, half_keys(F.col("words")))
-    each = lines.select("at", "h", halves.alias("halves"))
+    each = lines.select("at", words_of(F.col("line")).alias("words")).select("at", F.xxhash64("words").alias("h"), halves.alias("halves"))
+    each = stored(each, "line-keys")
     distinct = stored(each.groupBy("h").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.min("halves").alias("halves")), "lines")
     near = near_copies(lines, distinct)
     repeated = distinct.join(near.withColumn("near", F.lit(True)), "h", "left").where("near or first <> last")
     repeated = stored(repeated.select("h", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated-lines")
-    gone = lines.select("at", "h").join(repeated, "h").where("near or at <> first")
+    gone = each.select("at", "h").join(repeated, "h").where("near or at <> first")
     return gone.groupBy("at.id", "at.copy").agg(
         F.sort_array(F.collect_set("at.k")).alias("removed"), F.countDistinct(F.when(~F.col("near"), F.col("at.k"))).alias("exact"),
         F.countDistinct(F.when(F.col("near"), F.col("at.k"))).alias("near"),
