@@ -10,6 +10,7 @@ differ in the byte before them is a maximal repeat, with all of its occurrences.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,20 +86,20 @@ def filter_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([pa.array([k], pa.int32()), pa.array([np.packbits(part).tobytes()], pa.binary())], names=["slice", "bits"])
 
 
-def shared_filter(grams: DataFrame) -> np.ndarray:
-    """One bit per group of hashes: whether one of them is in ``grams``."""
+def shared_filter(grams: DataFrame) -> bytes:
+    """One bit per group of hashes: whether one of them is in ``grams``; compressed, as each executor keeps a file of it."""
     at = F.expr(f"cast((gram & {FILTER_BITS - 1}) div {FILTER_BITS // FILTER_SLICES} as int)")
     out = np.zeros((FILTER_SLICES, FILTER_BITS // FILTER_SLICES // 8), np.uint8)
     for row in grams.repartition(16, at).mapInArrow(filter_slices, "slice int, bits binary").collect():
         out[row["slice"]] |= np.frombuffer(row["bits"], np.uint8)
-    return out.ravel()
+    return zlib.compress(out, 1)
 
 
 def emit_fragments(length: int, shared):
     """Fragments whose hash may be in several texts, by (id, copy) of the text and first byte."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = np.frombuffer(zlib.decompress(shared.value), np.uint8)
         for batch in batches:
             for row, part in pieces(batch.column(2)):
                 data, offsets = utf8(part)
@@ -278,19 +279,28 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"), F.xxhash64(text).alias("copy"), text.alias("text"))
     grams = texts.select("text").mapInArrow(emit_hashes(length), "gram long").groupBy("gram").count().where("count > 1").select("gram")
-    shared = spark.sparkContext.broadcast(shared_filter(grams))
-    fragments = texts.mapInArrow(emit_fragments(length, shared), "id long, copy long, start long, gram long, fragment binary")
-    fragments = stored(fragments.withColumn("key", F.xxhash64("gram", "fragment")), "fragments")
 
-    different = fragments.groupBy("gram", "key", "fragment").agg(F.min("id").alias("lowest"))
+    def fragments(grams: DataFrame) -> DataFrame:
+        shared = spark.sparkContext.broadcast(shared_filter(grams))
+        found = texts.mapInArrow(emit_fragments(length, shared), "id long, copy long, start long, gram long, fragment binary")
+        return found.withColumn("key", F.xxhash64("gram", "fragment"))
+
+    places = stored(fragments(grams).select("id", "copy", "start", F.octet_length("fragment").alias("size"), "gram", "key"), "fragments")
+    keys = stored(places.groupBy("key").agg(F.min("gram").alias("gram"), F.min("id").alias("lowest"), F.max("id").alias("highest")), "fragment-keys")
+    # equal fragments need no suffix array; only where different ones share a hash are texts compared
+    several = keys.groupBy("gram").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.min("lowest").alias("low"), F.max("highest").alias("high"))
+    different = fragments(several.where("a <> b and low <> high").select("gram")).groupBy("gram", "key", "fragment").agg(F.min("id").alias("lowest"))
     together = different.select("gram", "key", "lowest", "fragment").repartition("gram").sortWithinPartitions("gram")
-    spans = together.mapInArrow(find_spans(length), "key long, a long, b long")
+    # a fragment is short, and so is the list of its ranges
+    spans = together.mapInArrow(find_spans(length), "key long, a long, b long").groupBy("key").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
     # the first document of a fragment loses what is repeated from others; later ones lose all of it
-    owner = fragments.groupBy("key").agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
-    places = fragments.select("id", "copy", "start", "key", F.octet_length("fragment").alias("size"))
-    whole = places.join(owner.where("lowest <> highest"), "key").where("id > lowest").select("id", "copy", "start", (F.col("start") + F.col("size")).alias("end"))
-    part = places.join(spans, "key").select("id", "copy", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("end"))
-    gone = whole.union(part).distinct().groupBy("id", "copy").agg(F.collect_list(F.struct("start", "end")).alias("gone"))
+    lost = keys.select("key", "lowest", "highest").join(spans, "key", "left").where("lowest <> highest or spans is not null").drop("highest")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("size").cast("long").alias("b")))
+    ranges = places.select("id", "copy", "start", "size", "key").join(lost, "key").select(
+        "id", "copy", "start", F.explode(F.when(F.col("id") > F.col("lowest"), whole).otherwise(F.col("spans"))).alias("span")
+    )
+    ranges = ranges.select("id", "copy", F.struct((F.col("start") + F.col("span.a")).alias("start"), (F.col("start") + F.col("span.b")).alias("end")).alias("range"))
+    gone = ranges.groupBy("id", "copy").agg(F.collect_set("range").alias("gone"))
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"), F.xxhash64(text).alias("copy"), text.cast("binary").alias("text"))
     out = rows.join(gone, ["id", "copy"], "left").select("doc", "text", "gone.start", "gone.end")
     return out.mapInArrow(cut_spans, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumnRenamed("id", id_col)
