@@ -300,7 +300,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "id", "copy", "start", F.explode(F.when(F.col("id") > F.col("lowest"), whole).otherwise(F.col("spans"))).alias("span")
     )
     ranges = ranges.select("id", "copy", F.struct((F.col("start") + F.col("span.a")).alias("start"), (F.col("start") + F.col("span.b")).alias("end")).alias("range"))
-    gone = ranges.groupBy("id", "copy").agg(F.collect_set("range").alias("gone"))
+    gone = stored(ranges.groupBy("id", "copy").agg(F.collect_set("range").alias("gone")), "repeated-ranges")
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"), F.xxhash64(text).alias("copy"), text.cast("binary").alias("text"))
     out = rows.join(gone, ["id", "copy"], "left").select("doc", "text", "gone.start", "gone.end")
     return out.mapInArrow(cut_spans, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumnRenamed("id", id_col)

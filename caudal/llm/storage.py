@@ -7,15 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from caudal.session import run_folder
 
 
+#: Spark's setting for whether a query's shuffle files go when it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet into a new folder of the shared storage, and read it back.
 
     The result has no lineage, so it is computed once, survives lost
-    executors, and its size is known to the planner.
+    executors, and its size is known to the planner.  Shuffle files of the
+    write go as soon as it ends: nothing reads them again.
     """
-    path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def is_empty(df: DataFrame) -> bool:
