@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.llm.shingles import BASE, INVERSE, mix, pieces, powers, utf8
-from caudal.llm.storage import stored
+from caudal.llm.storage import shuffle_files_dropped, stored
 
 GRAM = 24
 #: Windows in a fragment at most; a longer run becomes several.
@@ -27,6 +27,8 @@ RUN = 64
 #: Bits of the filter for hashes found in several texts; 32 MB whatever the corpus.
 FILTER_BITS = 1 << 28
 FILTER_SLICES = 256
+#: Text hashed at once; the work arrays take some 80 times as much.
+PART_BYTES = 2 << 20
 LAST = (1 << 63) - 1
 
 
@@ -63,7 +65,7 @@ def emit_hashes(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in pieces(batch.column(0)):
+            for _, part in pieces(batch.column(0), PART_BYTES):
                 texts, _, _, low = window_runs(*utf8(part), length)
                 _, once = np.unique(mix(low ^ texts.astype(np.uint64)), return_index=True)
                 yield pa.record_batch([pa.array(low[once].view(np.int64))], names=["gram"])
@@ -90,7 +92,9 @@ def shared_filter(grams: DataFrame) -> bytes:
     """One bit per group of hashes: whether one of them is in ``grams``; compressed, as each executor keeps a file of it."""
     at = F.expr(f"cast((gram & {FILTER_BITS - 1}) div {FILTER_BITS // FILTER_SLICES} as int)")
     out = np.zeros((FILTER_SLICES, FILTER_BITS // FILTER_SLICES // 8), np.uint8)
-    for row in grams.repartition(16, at).mapInArrow(filter_slices, "slice int, bits binary").collect():
+    with shuffle_files_dropped(grams.sparkSession):
+        slices = grams.repartition(16, at).mapInArrow(filter_slices, "slice int, bits binary").collect()
+    for row in slices:
         out[row["slice"]] |= np.frombuffer(row["bits"], np.uint8)
     return zlib.compress(out, 1)
 
@@ -101,7 +105,7 @@ def emit_fragments(length: int, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(zlib.decompress(shared.value), np.uint8)
         for batch in batches:
-            for row, part in pieces(batch.column(2)):
+            for row, part in pieces(batch.column(2), PART_BYTES):
                 data, offsets = utf8(part)
                 texts, begin, number, low = window_runs(data, offsets, length)
                 at = bits(low)
@@ -295,6 +299,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = together.mapInArrow(find_spans(length), "key long, a long, b long").groupBy("key").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
     # the first document of a fragment loses what is repeated from others; later ones lose all of it
     lost = keys.select("key", "lowest", "highest").join(spans, "key", "left").where("lowest <> highest or spans is not null").drop("highest")
+    lost = stored(lost, "repeated-fragments")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("size").cast("long").alias("b")))
     ranges = places.select("id", "copy", "start", "size", "key").join(lost, "key").select(
         "id", "copy", "start", F.explode(F.when(F.col("id") > F.col("lowest"), whole).otherwise(F.col("spans"))).alias("span")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.session import run_folder
@@ -11,22 +14,27 @@ from caudal.session import run_folder
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def shuffle_files_dropped(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of the queries that start inside go as soon as each ends; for results that are read once."""
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet into a new folder of the shared storage, and read it back.
 
     The result has no lineage, so it is computed once, survives lost
-    executors, and its size is known to the planner.  Shuffle files of the
-    write go as soon as it ends: nothing reads them again.
+    executors, and its size is known to the planner.
     """
-    spark = df.sparkSession
-    path = run_folder(spark, label)
-    before = spark.conf.get(CLEANUP, "false")
-    spark.conf.set(CLEANUP, "true")
-    try:
+    path = run_folder(df.sparkSession, label)
+    with shuffle_files_dropped(df.sparkSession):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def is_empty(df: DataFrame) -> bool:
