@@ -29,6 +29,8 @@ FILTER_BITS = 1 << 28
 FILTER_SLICES = 256
 #: Text hashed at once; the work arrays take some 80 times as much.
 PART_BYTES = 2 << 20
+#: Suffixes sorted at once, but for those that share their first bytes.
+BLOCK = 1 << 15
 LAST = (1 << 63) - 1
 
 
@@ -164,13 +166,24 @@ def repeated_spans(grams: np.ndarray, fragments: list[bytes], owners: np.ndarray
     running = np.zeros(len(text) + 1, np.uint64)
     np.cumsum((text.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(text)), out=running[1:])
     window = (running[start + length] - running[start]) * powers(INVERSE, len(text))[start]
-    order = np.argsort(window)
-    same = window[order][1:] == window[order][:-1]
-    twice = np.zeros(len(window), bool)
-    twice[order[1:][same]] = twice[order[:-1][same]] = True
-    start, frag, inner, left = start[twice], frag[twice], inner[twice], left[twice]
-    if not len(start):
-        return [[] for _ in fragments]
+    order = np.argsort(window, kind="stable")
+    new = np.ones(len(order) + 1, bool)
+    new[1:-1] = window[order][1:] != window[order][:-1]
+    order = order[~(new[1:] & new[:-1])]
+    out: list[list[tuple[int, int]]] = [[] for _ in fragments]
+    # suffixes of one repeat start with the same window, so blocks of whole windows are sorted by themselves
+    edges = np.append(np.flatnonzero(np.append(True, window[order][1:] != window[order][:-1])), len(order)) if len(order) else [0]
+    first = 0
+    while first < len(order):
+        end = int(edges[max(np.searchsorted(edges, first + BLOCK, side="right") - 1, np.searchsorted(edges, first, side="right"))])
+        part = np.sort(order[first:end])
+        block_spans(text, begin, start[part], frag[part], inner[part], left[part], owners, length, out)
+        first = end
+    return out
+
+
+def block_spans(text, begin, start, frag, inner, left, owners, length: int, out: list[list[tuple[int, int]]]) -> None:
+    """Adds to ``out`` the ranges found by sorting some suffixes, given by place, fragment, place in it and bytes left."""
     rows = np.lib.stride_tricks.sliding_window_view(text, RUN + length - 1)[start]
     rows[np.arange(rows.shape[1]) >= left[:, None]] = 0
     order = np.argsort(np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel(), kind="stable")
@@ -186,7 +199,6 @@ def repeated_spans(grams: np.ndarray, fragments: list[bytes], owners: np.ndarray
     mixed = (np.minimum.reduceat(before, cuts) == -1) | (np.minimum.reduceat(before, cuts) != np.maximum.reduceat(before, cuts))
     several = np.minimum.reduceat(owners[frag], cuts) != np.maximum.reduceat(owners[frag], cuts)
     keep = np.flatnonzero((mixed & several)[classes])
-    out: list[list[tuple[int, int]]] = [[] for _ in fragments]
     if len(keep):
         owner, frag, inner = owners[frag[keep]], frag[keep].tolist(), inner[keep].tolist()
         # longer repeats come first, so each suffix needs only the first with a smaller owner
@@ -205,7 +217,6 @@ def repeated_spans(grams: np.ndarray, fragments: list[bytes], owners: np.ndarray
                 else:
                     previous = i
                 i = after[i]
-    return out
 
 
 def find_spans(length: int):
