@@ -47,8 +47,3 @@ def free_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
-
-
-def rows_at_once(spark: SparkSession, rows: int) -> None:
-    """Rows per Arrow batch sent to Python; whole texts are long, so the default of 10,000 is too many."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
