@@ -190,7 +190,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     nodes = groups.select("node").distinct()
     chosen = stored(rows.groupBy("node").agg(F.min("id").alias("id"), F.min("n").alias("n")).join(nodes, "node"), "chosen")
 
-    # prefix tokens that no other set has cannot be shared, which bounds the overlap with any partner
+    # of two sets, the one whose prefix ends first in the order shares none of the prefix tokens that no other prefix
+    # has, so its ``most`` bounds the overlap; the partner may hold such a token behind its own prefix
     matched = groups.groupBy("node").agg(F.count("*").alias("matched")).join(chosen.select("node", "n"), "node")
     first = F.expr(f"n - ({percent} * n + 99) div 100 + 1")
     groups = stored(groups.join(matched.select("node", "n", (F.col("n") - first + F.col("matched")).alias("most")), "node"), "sized-groups")
@@ -206,7 +207,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         y = pairs.join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"), F.col("second").alias("y2")), "b")
         return x.join(y, ["a", "b"]).select("a", "b", "x", "y", "x2", "y2").mapInArrow(verify(percent), "a long, b long")
 
-    close = F.expr(f"100 * least(most, cap) >= {percent} * (n + m - least(most, cap))")
+    overlap = "least(n, m, greatest(most, cap))"
+    close = F.expr(f"100 * {overlap} >= {percent} * (n + m - {overlap})")
     # at its first common token a pair shares at most what follows in both sets; at later ones it may fail this
     enough_left = F.expr(f"100 * least(n - place, m - spot) >= {percent} * (n + m - least(n - place, m - spot))")
     columns = (("node", "b"), ("n", "m"), ("most", "cap"))

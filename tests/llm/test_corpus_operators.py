@@ -44,7 +44,7 @@ def rows_of(df, *columns):
     return sorted((tuple(r[c] for c in columns) for r in df.collect()), key=repr)
 
 
-def test_components_equal_those_of_all_pairs(docs, texts):
+def components_of_all_pairs(texts):
     def shingles(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
@@ -57,8 +57,19 @@ def test_components_equal_those_of_all_pairs(docs, texts):
                 if a and b and 100 * len(a & b) >= 80 * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
     lowest = lambda i: min((texts[j][0] for j in range(len(texts)) if root[j] == root[i] and texts[j][0] is not None), default=None)
-    want = sorted(((texts[i][0], len(s), lowest(i)) for i, s in enumerate(sets)), key=repr)
-    assert rows_of(jaccard.jaccard_components(docs), "doc_id", "n_shingles", "component_id") == want
+    return sorted(((texts[i][0], len(s), lowest(i)) for i, s in enumerate(sets)), key=repr)
+
+
+def test_components_equal_those_of_all_pairs(docs, texts):
+    assert rows_of(jaccard.jaccard_components(docs), "doc_id", "n_shingles", "component_id") == components_of_all_pairs(texts)
+
+
+def test_longer_documents_link_with_a_much_copied_text(spark):
+    copied = " ".join(f"w{i}" for i in range(84))
+    longer = [copied + "".join(f" own{k}x{i}" for i in range(k)) for k in (3, 10, 17, 20, 21, 30)]
+    texts = list(enumerate([copied] * 40 + longer))
+    found = jaccard.jaccard_components(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert rows_of(found, "doc_id", "n_shingles", "component_id") == components_of_all_pairs(texts)
 
 
 def test_repeated_strings_are_cut(docs, texts):
