@@ -146,7 +146,7 @@ def infer(text: str, sure: list[Span], shapes: dict[str, np.ndarray], steps: np.
 
 
 def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each shape has each label, and each label follows each other, in this task's texts."""
+    """How often each label follows each other in this task's texts, and each shape stands in texts with sure mentions of each kind, or of none."""
     counts: Counter = Counter()
     for batch in batches:
         for text in batch.column(0):
@@ -156,7 +156,8 @@ def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 continue
             mentions = find_mentions(text, sure)
             labels = [NONE if m[2] < 0 else m[2] for m in mentions]
-            counts.update((m[3], k) for m, k in zip(mentions, labels))
+            near = {k for k, _, _ in sure} or {NONE}
+            counts.update((m[3], k) for m in mentions if m[2] < 0 for k in near)
             counts.update((f">{a}", b) for a, b in zip(labels, labels[1:]))
     if counts:
         rows = [(a, b, n) for (a, b), n in counts.items()]
@@ -166,21 +167,29 @@ def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def fit_field(docs: DataFrame, text_col: str) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Log potentials of the shapes and of neighbouring labels, from smoothed counts over all texts.
 
+    A shape speaks for a kind as far as it is more usual in texts with a sure mention of that
+    kind than in texts without any.  Both are shares of all shapes there, so that the weight
+    depends on neither the size of the corpus nor how rare the kind is.
+
     Shapes are combinations of a few marks and at most 20 digits, so the
     counts that reach the driver are a small table for any corpus.
     """
     rows = docs.select(text_col).mapInArrow(count_features, "feature string, label long, n long").groupBy("feature", "label").agg(F.sum("n").alias("n")).collect()
     prior = np.full(len(LABELS), 0.02)
     prior[NONE] = 1.0
-    shapes: dict[str, np.ndarray] = defaultdict(lambda: prior.copy())
+    seen: dict[str, np.ndarray] = defaultdict(lambda: np.ones(len(LABELS)))
     steps = np.ones((len(LABELS), len(LABELS)))
     for feature, label, n in rows:
         if feature[0] == ">":
             steps[int(feature[1:]), label] += n
-        elif feature not in ("email", "number"):
-            # the patterns' silence about a shape is weak evidence, however often it is seen
-            shapes[feature][label] += min(n, 3)
-    shapes[""] = prior.copy()
+        else:
+            seen[feature][label] += n
+    totals = sum(seen.values())
+    shapes = {"": prior}
+    for shape, counts in seen.items():
+        share = counts / totals
+        # at most the prior: no shape is personal data without a sure mention like it
+        shapes[shape] = prior * np.where(np.arange(len(LABELS)) == NONE, 1.0, share / (share + share[NONE]))
     expected = steps.sum(1, keepdims=True) * steps.sum(0, keepdims=True) / steps.sum()
     return {k: np.log(v / v.sum()) for k, v in shapes.items()}, np.clip(np.log(steps / expected), -0.5, 0.5)
 

@@ -185,6 +185,18 @@ def test_personal_data_and_its_repetitions():
     assert personal_data.find_patterns("a" * 200_000 + "@") == []
 
 
+def test_shapes_weigh_by_all_their_counts(spark):
+    # made-up numbers: ten digits mostly stand near phone numbers, eight digits hardly ever
+    near = ["call +1 (555) 010-4477 or 5550104477"] * 40 + ["call +1 (555) 010-4477, order 20260102"]
+    weights = []
+    for far in (10, 1_000):
+        rows = [(t,) for t in near + ["order 20260102"] * far + ["part 123456789"] * 10]
+        shapes, _ = personal_data.fit_field(spark.createDataFrame(rows, "text string"), "text")
+        weights.append(shapes["8"][3])
+        assert shapes["10"][3] > shapes["8"][3] + 1
+    assert weights[0] > weights[1]
+
+
 def test_masking_keeps_columns_and_nulls(docs):
     masked = personal_data.mask_personal_data(docs)
     assert masked.schema == docs.schema and rows_of(masked, "doc_id", "text") == rows_of(docs, "doc_id", "text")
