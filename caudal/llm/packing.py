@@ -188,16 +188,24 @@ def cut_pieces(encoded: DataFrame, capacity: int, end_id: int, id_col: str) -> D
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False
+    docs: DataFrame,
+    vocabulary: str,
+    capacity: int = 1024,
+    end_id: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    with_ids: bool = False,
+    added: dict[str, int] | None = None,
 ) -> DataFrame:
     """Place every token of ``docs`` in sequences of at most ``capacity`` tokens.
 
     One row per piece: id, ``piece``, ``start`` in its text, ``length``,
     ``ids_crc32``, ``sequence_id`` and ``offset``; with ``with_ids`` also ``ids``, the
     piece's ids as little-endian 32-bit bytes.  Null texts are empty and hold
-    the end id alone.  Repeated rows are packed each.
+    the end id alone.  Repeated rows are packed each.  ``added`` maps texts that are
+    one token wherever they stand to their ids.
     """
-    cut = cut_pieces(encode_documents(docs, vocabulary, id_col, text_col), capacity, end_id, id_col)
+    cut = cut_pieces(encode_documents(docs, vocabulary, id_col, text_col, added=added), capacity, end_id, id_col)
     cut = cut.select("id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *["ids"] * with_ids, F.spark_partition_id().alias("task"))
     pieces = stored(cut, "pieces")
     counts = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "piece-counts")

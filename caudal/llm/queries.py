@@ -21,7 +21,8 @@ def vocabulary(name: str) -> str:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents cut into pieces of at most 1,024 tokens and packed into sequences of that size."""
-    return packing.pack_documents(read_table(spark, root, "documents"), vocabulary("byte_bpe_50k.tiktoken"), capacity=1024, end_id=2)
+    added = tokens.added_tokens(vocabulary("byte_bpe_50k.json"))
+    return packing.pack_documents(read_table(spark, root, "documents"), vocabulary("byte_bpe_50k.tiktoken"), capacity=1024, end_id=2, added=added)
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

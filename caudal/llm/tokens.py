@@ -1,12 +1,14 @@
 """Byte-level BPE of whole texts with public vocabularies: encoding, also of very long texts in parts, and decoding.
 
 A vocabulary is a ``tokenizers`` JSON file or a ``tiktoken`` rank file, named by
-path; tasks load it once.  Special tokens in a text are ordinary text.
+path; tasks load it once.  Special tokens in a text are ordinary text unless
+they are given with their ids.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,6 +33,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def added_tokens(path: str) -> dict[str, int]:
+    """Texts that a ``tokenizers`` JSON file adds to its vocabulary as tokens of their own, with their ids."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class Words(dict):
     """Token ids, as little-endian 32-bit bytes, of words already met; emptied when full."""
 
@@ -70,15 +78,22 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def encode_texts(path: str):
-    """(key, text) batches to (key, ids)."""
+def encode_texts(path: str, added: dict[str, int]):
+    """(key, text) batches to (key, ids); what stands between added tokens is encoded by itself."""
+    own = {token: np.array([i], "<u4").tobytes() for token, i in added.items()}
+    cut = re.compile("(" + "|".join(map(re.escape, sorted(own, key=len, reverse=True))) + ")")
+
+    def ids_of(text: str, words: Encoder) -> bytes:
+        if not own:
+            return words.ids(text)
+        return b"".join(own[part] if k % 2 else words.ids(part) for k, part in enumerate(cut.split(text)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(path)
         for batch in batches:
             for row in range(0, batch.num_rows, 256):
                 part = batch.slice(row, 256)
-                ids = [words.ids(text or "") for text in part.column(1).to_pylist()]
+                ids = [ids_of(text or "", words) for text in part.column(1).to_pylist()]
                 yield pa.record_batch([part.column(0), pa.array(ids, pa.binary())], names=["key", "ids"])
 
     return run
@@ -146,19 +161,25 @@ def stitch(size: int, overlap: int):
     return run
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", size: int = 50_000, overlap: int = 5_000) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", size: int = 50_000, overlap: int = 5_000, added: dict[str, int] | None = None
+) -> DataFrame:
     """Per row of ``docs``: its id and ``ids``, the token ids as little-endian 32-bit bytes.
 
     Null texts are empty.  A text of more than ``size`` characters is cut into
     chunks that overlap, so that several tasks share it, and joined again
     where pre-tokens meet; one with a single pre-token longer than half the overlap
-    (white space or letters without a break) is encoded in one piece instead.
+    (white space or letters without a break) is encoded in one piece instead, and
+    so is one that holds a token of ``added``, which maps texts to the ids that they get as a whole.
     """
+    added = added or {}
     rows = docs.select(F.col(id_col).cast("long").alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # a run that may not end inside an overlap: one kind of character, half an overlap long
-    long_run = F.col("text").rlike(rf"(?:\p{{L}}{{{overlap // 2}}}|\p{{N}}{{{overlap // 2}}}|\s{{{overlap // 2}}}|[^\s\p{{L}}\p{{N}}]{{{overlap // 2}}})")
-    in_parts = (F.length("text") > size) & ~F.when(F.length("text") > size, long_run).otherwise(False)
-    whole = rows.where(~in_parts).mapInArrow(encode_texts(vocabulary), "key long, ids binary")
+    one_piece = F.col("text").rlike(rf"(?:\p{{L}}{{{overlap // 2}}}|\p{{N}}{{{overlap // 2}}}|\s{{{overlap // 2}}}|[^\s\p{{L}}\p{{N}}]{{{overlap // 2}}})")
+    for token in added:
+        one_piece = one_piece | F.contains("text", F.lit(token))
+    in_parts = (F.length("text") > size) & ~F.when(F.length("text") > size, one_piece).otherwise(False)
+    whole = rows.where(~in_parts).mapInArrow(encode_texts(vocabulary, added), "key long, ids binary")
     chunks = rows.where(in_parts).select("key", "text", F.monotonically_increasing_id().alias("row"))
     last = F.floor((F.length("text") - overlap - 1) / size).cast("int")
     chunks = stored(

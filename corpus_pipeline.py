@@ -15,6 +15,7 @@ from caudal.llm.personal_data import mask_personal_data
 from caudal.llm.quality_rules import keep_good_documents
 from caudal.llm.queries import vocabulary
 from caudal.llm.storage import stored
+from caudal.llm.tokens import added_tokens
 from caudal.sources.tables import read_table
 
 
@@ -42,7 +43,8 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every token in sequences of 1,024."""
-    return pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), capacity=1024, end_id=2)
+    added = added_tokens(vocabulary("byte_bpe_50k.json"))
+    return pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), capacity=1024, end_id=2, added=added)
 
 
 STAGES = [

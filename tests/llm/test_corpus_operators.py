@@ -174,6 +174,18 @@ def test_every_piece_is_packed_once(docs):
     assert len(by_sequence) <= 1.02 * sum(r["length"] for r in placed) / 256 + 1
 
 
+def test_added_tokens_keep_their_own_id(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    texts = ["one<|endoftext|> two", "<|endoftext|><|endoftext|>", "a !<|endoftext|", "x  <|endoftext|>\n\ny", "some words " * 6_000 + "<|endoftext|>end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encoded = tokens.encode_documents(docs, path.replace(".json", ".tiktoken"), added=tokens.added_tokens(path))
+    got = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in encoded.collect()}
+    assert got == {i: plain.encode(text, add_special_tokens=False).ids for i, text in enumerate(texts)}
+
+
 def test_personal_data_and_its_repetitions():
     # made-up numbers and addresses
     text = "Mail jo.smith7@mail.example.com or +1 (555) 010-4477; jo.smith7 answers, or 555 010 4477. 2.0. 10.0.0.256 10.0.0.25"
