@@ -42,9 +42,9 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every token in sequences of 1,024."""
+    """Token ids of all texts, in pieces with their places in sequences of 1,024."""
     added = added_tokens(vocabulary("byte_bpe_50k.json"))
-    return pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), capacity=1024, end_id=2, added=added)
+    return pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), capacity=1024, end_id=2, with_ids=True, added=added)
 
 
 STAGES = [

@@ -186,6 +186,20 @@ def test_added_tokens_keep_their_own_id(spark):
     assert got == {i: plain.encode(text, add_special_tokens=False).ids for i, text in enumerate(texts)}
 
 
+def test_training_sequences_hold_the_tokens(spark):
+    import corpus_pipeline
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a river and a stone " * 500, "light<|endoftext|>meadow", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {i: [] for i in range(len(texts))}
+    for r in sorted(corpus_pipeline.pack(spark, docs, "").collect(), key=lambda r: (r["doc_id"], r["start"])):
+        assert len(r["ids"]) == 4 * r["length"]
+        got[r["doc_id"]] += np.frombuffer(r["ids"], "<u4").tolist()
+    assert got == {i: [*plain.encode(text, add_special_tokens=False).ids, 2] for i, text in enumerate(texts)}
+
+
 def test_personal_data_and_its_repetitions():
     # made-up numbers and addresses
     text = "Mail jo.smith7@mail.example.com or +1 (555) 010-4477; jo.smith7 answers, or 555 010 4477. 2.0. 10.0.0.256 10.0.0.25"
