@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caudal.llm import jaccard, line_dedup, packing, personal_data, quality_rules, repeats, rule_ensemble, tokens, toxicity, vector_search
+from caudal.llm import alignment, jaccard, line_dedup, packing, page_text, personal_data, quality_rules, repeats, rule_ensemble, tokens, toxicity, vector_search
 from caudal.sources.tables import read_table
 
 
@@ -71,3 +71,13 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Places of e-mail and IP addresses, card and phone numbers in every document."""
     return personal_data.find_personal_data(read_table(spark, root, "documents"))
+
+
+def document_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece vocabulary share the text of every document."""
+    return alignment.align_tokenizers(read_table(spark, root, "documents"), vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_pages(read_table(spark, root, "pages"))
