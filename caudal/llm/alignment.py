@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,51 +33,61 @@ BLOCKS = "block binary, digests binary, sizes binary, words binary, counts binar
 MEASURES = "digest binary, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
 
 
-def align(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> tuple[str, int, list[int]]:
-    """Groups of tokens between common ends as text, their number, and every overlapping pair as a << 32 | b."""
-    groups, links = [], []
-    i = j = first_a = first_b = 0
-    while i < len(a):
-        links.append(a[i] << 32 | b[j])
-        if a_ends[i] == b_ends[j]:
-            i, j = i + 1, j + 1
-            groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-            first_a, first_b = i, j
-        elif a_ends[i] < b_ends[j]:
-            i += 1
-        else:
-            j += 1
-    return ";".join(groups), len(groups), links
-
-
-class Aligner(dict):
-    """word -> (tokens of A, tokens of B, groups, groups as text, pairs), for words that follow a space; None if B can't spell it."""
+class Aligner:
+    """Aligns words that follow a space; remembers (tokens of A, tokens of B, groups, groups as text, pairs) of each."""
 
     def __init__(self, ranks: str, pieces: str):
         import sentencepiece
         import tiktoken
 
         self.encode_a = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens={}).encode_ordinary
-        self.bytes_a = token_bytes(ranks)
-        model = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        self.encode_b, self.space = model.encode, [model.piece_to_id("▁")]
-        spelled = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(spelled)]
-
-    def __missing__(self, word: str):
-        whole = (" " + word).encode()
-        a = self.encode_a(" " + word)
-        b = self.encode_b(word) if word else self.space  # the model puts a space before anything but nothing
-        a_bytes, b_bytes = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        found = None
-        if b"".join(a_bytes) == whole == b"".join(b_bytes):
-            text, n, links = align(a, b, np.cumsum([*map(len, a_bytes)]).tolist(), np.cumsum([*map(len, b_bytes)]).tolist())
-            found = len(a), len(b), n, text, links
-        if len(word) < 64:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
+        self.sizes_a = [*map(len, token_bytes(ranks))]
+        self.model = sentencepiece.SentencePieceProcessor(model_file=pieces)
+        spelled = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
+        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(spelled)]
+        self.sizes_b = [*map(len, self.bytes_b)]
+        self.names = [*map(str, range(max(len(self.sizes_a), len(self.sizes_b))))]
+        self.known: dict[str, tuple | None] = {}
+
+    def align(self, a: list[int], b: list[int]) -> tuple:
+        """Groups of tokens between common ends, and every overlapping pair as a << 32 | b."""
+        names = self.names
+        if len(a) == len(b) == 1:
+            return 1, 1, 1, f"{names[a[0]]}|{names[b[0]]}", (a[0] << 32 | b[0],)
+        groups, links = [], []
+        i = j = first_a = first_b = 0
+        a_end, b_end = self.sizes_a[a[0]], self.sizes_b[b[0]]
+        while True:
+            links.append(a[i] << 32 | b[j])
+            if a_end == b_end:
+                i, j = i + 1, j + 1
+                groups.append(",".join([names[x] for x in a[first_a:i]]) + "|" + ",".join([names[x] for x in b[first_b:j]]))
+                first_a, first_b = i, j
+                if i == len(a):
+                    return i, j, len(groups), ";".join(groups), tuple(links)
+                a_end, b_end = a_end + self.sizes_a[a[i]], b_end + self.sizes_b[b[j]]
+            elif a_end < b_end:
+                i += 1
+                a_end += self.sizes_a[a[i]]
+            else:
+                j += 1
+                b_end += self.sizes_b[b[j]]
+
+    def words(self, words: list[str]) -> list[tuple | None]:
+        """What is known of each word; None where B can't spell it."""
+        known = self.known
+        new = [word for word in words if word not in known]
+        found = {}
+        for word, b in zip(new, self.model.encode(new, num_threads=1)):
+            if not word:
+                b = [self.model.piece_to_id("▁")]  # the model puts a space before anything but nothing
+            same = b"".join([self.bytes_b[i] for i in b]) == (" " + word).encode()
+            found[word] = self.align(self.encode_a(" " + word), b) if same else None
+        out = [found[word] if word in found else known[word] for word in words]
+        if len(known) + len(found) > CACHED_WORDS:
+            known.clear()
+        known.update((word, found[word]) for word in new[:CACHED_WORDS] if len(word) < 64)
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -85,27 +97,20 @@ def aligner(ranks: str, pieces: str) -> Aligner:
 
 def align_block(texts: list[tuple[bytes, str, int]], known: Aligner) -> dict | None:
     """One row for (digest, text, copies) of several texts: their measures, words, and the pairs of those words."""
-    number: dict[str, int] = {}
-    found: list[tuple] = []
+    number: defaultdict[str, int] = defaultdict(count().__next__)
+    places_of = [np.fromiter(map(number.__getitem__, WORD_BREAK.split(text)), np.uint32) for _, text, _ in texts]
+    found = known.words([*number])
+    unspelled = [at for at, entry in enumerate(found) if entry is None]
+    found = [entry or (0, 0, 0, "", (0,)) for entry in found]
+    strings = [entry[3] for entry in found]
     digests, sizes, words, copies, hashes = [], [], [], [], []
-    for digest, text, n in texts:
-        own = []
-        for word in WORD_BREAK.split(text):
-            at = number.get(word)
-            if at is None:
-                entry = known[word]
-                if entry is None:
-                    own = []
-                    break
-                at = number[word] = len(found)
-                found.append(entry)
-            own.append(at)
-        if own:
+    for (digest, _, n), own in zip(texts, places_of):
+        if not unspelled or not np.isin(own, unspelled).any():
             digests.append(digest)
             sizes.append(len(own))
-            words.append(np.array(own, np.uint32))
+            words.append(own)
             copies.append(n)
-            hashes.append(hashlib.sha256(";".join([found[at][3] for at in own]).encode()).hexdigest())
+            hashes.append(hashlib.sha256(";".join([strings[at] for at in own.tolist()]).encode()).hexdigest())
     if not digests:
         return None
     places = np.concatenate(words)
