@@ -28,7 +28,7 @@ RUN = 64
 FILTER_BITS = 1 << 28
 FILTER_SLICES = 256
 #: Text hashed at once; the work arrays take some 80 times as much.
-PART_BYTES = 2 << 20
+PART_BYTES = 1 << 19
 #: Suffixes sorted at once, but for those that share their first bytes.
 BLOCK = 1 << 15
 LAST = (1 << 63) - 1
