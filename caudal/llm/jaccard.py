@@ -224,7 +224,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # the component with most members in a token's group needs no comparison inside
     labelled = groups.join(stored(labels, "labels"), "node")
-    main = labelled.groupBy("token", "root").count().groupBy("token").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
+    main = labelled.groupBy("token", "root").count().groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
     mixed = labelled.join(main.where("roots > 1"), "token")
     rest = mixed.where("root <> main").select("token", *(F.col(c).alias(d) for c, d in (*columns, ("root", "other"), ("place", "spot"))))
     across = mixed.join(rest, "token").where("root <> other and (root = main or node < b)").where(close).where(enough_left)

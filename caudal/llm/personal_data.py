@@ -58,7 +58,7 @@ def find_patterns(text: str) -> list[Span]:
     if not ANY.search(text):
         return []
     out = [(0, *span) for span in find_emails(text)]
-    out += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    out += [(1, *m.span()) for m in IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (p.lstrip("0") for p in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = NOT_DIGIT.sub("", m[0])
         if 13 <= len(digits) <= 19 and passes_luhn(digits):

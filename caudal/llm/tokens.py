@@ -168,14 +168,14 @@ def encode_documents(
 
     Null texts are empty.  A text of more than ``size`` characters is cut into
     chunks that overlap, so that several tasks share it, and joined again
-    where pre-tokens meet; one with a single pre-token longer than half the overlap
+    where pre-tokens meet; one with a single pre-token longer than a quarter of the overlap
     (white space or letters without a break) is encoded in one piece instead, and
     so is one that holds a token of ``added``, which maps texts to the ids that they get as a whole.
     """
     added = added or {}
     rows = docs.select(F.col(id_col).cast("long").alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    # a run that may not end inside an overlap: one kind of character, half an overlap long
-    one_piece = F.col("text").rlike(rf"(?:\p{{L}}{{{overlap // 2}}}|\p{{N}}{{{overlap // 2}}}|\s{{{overlap // 2}}}|[^\s\p{{L}}\p{{N}}]{{{overlap // 2}}})")
+    # a run that may not end inside an overlap: one kind of character, a quarter of an overlap long; the chunks need two ends in common beside the last two
+    one_piece = F.col("text").rlike(rf"(?:\p{{L}}{{{overlap // 4}}}|\p{{N}}{{{overlap // 4}}}|\s{{{overlap // 4}}}|[^\s\p{{L}}\p{{N}}]{{{overlap // 4}}})")
     for token in added:
         one_piece = one_piece | F.contains("text", F.lit(token))
     in_parts = (F.length("text") > size) & ~F.when(F.length("text") > size, one_piece).otherwise(False)
