@@ -7,6 +7,7 @@ Each stage takes (spark, docs, sf_dir), works on all that the stage before it ke
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caudal.llm.jaccard import jaccard_components
 from caudal.llm.line_dedup import remove_repeated_lines
@@ -14,7 +15,7 @@ from caudal.llm.packing import pack_documents
 from caudal.llm.personal_data import mask_personal_data
 from caudal.llm.quality_rules import keep_good_documents
 from caudal.llm.queries import vocabulary
-from caudal.llm.storage import stored
+from caudal.llm.storage import free_name, stored
 from caudal.llm.tokens import added_tokens
 from caudal.sources.tables import read_table
 
@@ -30,10 +31,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one of the smallest id, of each group of near copies."""
-    groups = stored(jaccard_components(docs), "near-copies")
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row, the first of the table, of each group of near copies; rows may repeat an id or have none.
+
+    Texts that are null or have no word are copies of nothing.
+    """
+    row = free_name(docs, "row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    groups = stored(jaccard_components(numbered, id_col=row), "near-copies")
+    return numbered.join(groups.where(F.col(row) != F.col("component_id")).select(row), row, "left_anti").select(docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
