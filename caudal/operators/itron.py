@@ -328,7 +328,8 @@ def with_calibration(meter_days: DataFrame) -> DataFrame:
     weight: PulseWeight as a number, else by PulseUnit (0.1, 0.01, 0.001, else 1).
     base: the cubic-metre index when it is a number >= 0; else the pulse index
     times the weight, exactly, when that index is >= 0 and the weight > 0.
-    A day with neither gets reason ``no_base``.  Zero is a valid base.
+    A day with neither gets reason ``no_base``.  Zero is a valid base.  A day with a pulse
+    count of 10^16 or more, by itself or as cubic metres, gets ``pulses_out_of_range``.
     """
     w_text = to_decimal("pulse_weight", 12, 6)
     weight = F.coalesce(
@@ -339,13 +340,15 @@ def with_calibration(meter_days: DataFrame) -> DataFrame:
     df = meter_days.withColumn("weight", weight)
     base = (
         F.when(m3 >= 0, m3)
-        .when((n >= 0) & (F.col("weight") > 0), (n * F.col("weight")).cast("decimal(18,6)"))
+        .when((n >= 0) & (F.col("weight") > 0), (n * F.col("weight")).try_cast("decimal(18,6)"))
     )
+    # short numbers can't reach the limit with any weight, which spares most days the second test
+    too_large = F.exists("pulses", lambda p: (F.length(p) > 9) & (F.abs(F.trim(p).try_cast("double")) * F.greatest(F.abs("weight"), F.lit(1)) >= 1e16))
     return (
         df.withColumn("base", base.cast("decimal(18,6)"))
         .withColumn("unidad", _by_unit(F.col("pulse_unit"), UNIT_CODES, F.lit("l")))
         .withColumn("precision", F.coalesce(F.col("unit"), F.lit("m3")))
-        .withColumn("reason", F.when(F.col("base").isNull(), F.lit("no_base")))
+        .withColumn("reason", F.when(F.col("base").isNull(), F.lit("no_base")).when(too_large, F.lit("pulses_out_of_range")))
     )
 
 

@@ -43,10 +43,21 @@ def clean_json(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def parsed(messages: DataFrame, topic: str | list[str] | None = None) -> DataFrame:
+# A register as a JSON number, and what is added beside it: the number as it was written.
+VALOR_NUMBER = r'(?<!\\)"valor"(\s*:\s*)(-?[0-9][-+.0-9eE]*)'
+VALOR_WITH_TEXT = '"valor"$1$2,"valor_text":"$2"'
+
+
+def valor_text(reading: Column) -> Column:
+    """A reading's ``valor`` as it was written, such as 4390.0 or 5e-05."""
+    return F.coalesce(vget(reading, "$.valor_text"), vget(reading, "$.valor"))
+
+
+def parsed(messages: DataFrame, topic: str | list[str] | None = None, with_valor_text: bool = False) -> DataFrame:
     """Messages of the topic(s) with ``payload`` and its parsed variant ``v``.
 
-    ``v`` is null when the payload is missing or is not valid JSON.
+    ``v`` is null when the payload is missing or is not valid JSON.  JSON parsers keep a number's value, not
+    its text; ``with_valor_text`` adds the text of each ``valor`` beside it.
     """
     if topic is not None:
         topics = [topic] if isinstance(topic, str) else topic
@@ -54,20 +65,23 @@ def parsed(messages: DataFrame, topic: str | list[str] | None = None) -> DataFra
     messages = spread(messages)
     # One parse per message: the one-element explode turns the variant into a
     # plain column, so the many field lookups below never re-parse the text.
-    return with_payload(messages).select("*", F.explode(F.array(F.try_parse_json(F.col("payload")))).alias("v"))
+    payload = F.regexp_replace("payload", VALOR_NUMBER, VALOR_WITH_TEXT) if with_valor_text else F.col("payload")
+    return with_payload(messages).select("*", F.explode(F.array(F.try_parse_json(payload))).alias("v"))
 
 
 def flat_readings(messages: DataFrame, valor_as_text: bool = False) -> DataFrame:
     """The eight fields of each one-reading message on the flat readings topic.
 
     Other keys are ignored and missing ones give null.  ``valor`` is a
-    decimal(18,6), or the number's text with ``valor_as_text``.
+    decimal(18,6), or the number's text with ``valor_as_text``; anything but a number gives null.
     """
-    df = parsed(messages, "lecturas").filter(F.col("v").isNotNull())
+    df = parsed(messages, "lecturas", with_valor_text=True).filter(F.col("v").isNotNull())
     cols = []
     for f in FLAT_FIELDS:
-        if f == "valor" and not valor_as_text:
-            cols.append(vget(F.col("v"), "$.valor", "decimal(18,6)").alias("valor"))
+        if f == "valor":
+            # only numbers have their text beside them
+            text = vget(F.col("v"), "$.valor_text")
+            cols.append((text if valor_as_text else text.try_cast("decimal(18,6)")).alias("valor"))
         else:
             cols.append(vget(F.col("v"), f"$.{f}").alias(f))
     return df.select("topic", "partition", "offset", "timestamp", *cols)
@@ -103,7 +117,7 @@ def with_kind(messages: DataFrame) -> DataFrame:
 
 def route_envelopes(messages: DataFrame, topic: str = "lecturasgenericas") -> DataFrame:
     """Every message of the generic topic with its kind and, for rejects, a reason."""
-    return with_kind(parsed(messages, topic))
+    return with_kind(parsed(messages, topic, with_valor_text=True))
 
 
 def _items(df: DataFrame, array: Column, name: str = "e") -> DataFrame:
@@ -133,7 +147,7 @@ def envelope_readings(routed: DataFrame) -> DataFrame:
     return exploded.select(
         "topic", "partition", "offset", "timestamp",
         F.col("item").cast("int").alias("item"),
-        *[vget(r, f"$.{f}").alias(f) for f in OLD_READING_FIELDS],
+        *[(valor_text(r) if f == "valor" else vget(r, f"$.{f}")).alias(f) for f in OLD_READING_FIELDS],
         vget(r, "$.id_watersupply").alias("id_watersupply"),
         vget(r, "$.precision").alias("precision"),
     )
@@ -203,7 +217,8 @@ def split_envelopes(messages: DataFrame, topic: str = "lecturasgenericas") -> Da
     none = F.array().cast("array<variant>")
     items = F.flatten(F.transform(arr, lambda e: F.coalesce(vget(e, "$.Datolecturas", "array<variant>"), none)))
     return routed.select("partition", "offset", F.posexplode(items).alias("item", "r")).select(
-        "partition", "offset", F.col("item").cast("int").alias("item"), F.to_json(F.col("r")).alias("value")
+        "partition", "offset", F.col("item").cast("int").alias("item"),
+        F.regexp_replace(F.to_json(F.col("r")), r'"valor":[^,]*,"valor_text":"([^"]*)"', '"valor":$1').alias("value"),
     )
 
 
@@ -212,7 +227,7 @@ def generic_readings_table(messages: DataFrame) -> DataFrame:
 
     ``fabricante`` comes from the envelope header ('' when absent).
     """
-    df = parsed(messages, ["lecturas", "lecturasgenericas"]).filter(F.col("v").isNotNull())
+    df = parsed(messages, ["lecturas", "lecturasgenericas"], with_valor_text=True).filter(F.col("v").isNotNull())
     v = F.col("v")
     arr = vget(v, "$.lecturas", "array<variant>")
     # a group is a list of readings or a reading itself; the last group may be empty
@@ -228,7 +243,7 @@ def generic_readings_table(messages: DataFrame) -> DataFrame:
         "partition", "offset",
         vget(r, "$.id").alias("id"), vget(r, "$.numero_serie").alias("numero_serie"), "fabricante",
         vget(r, "$.version").alias("version"), vget(r, "$.unidad").alias("unidad"),
-        vget(r, "$.fecha").alias("fecha"), vget(r, "$.valor").alias("valor"),
+        vget(r, "$.fecha").alias("fecha"), valor_text(r).alias("valor"),
     )
 
 
@@ -245,46 +260,44 @@ def generic_topology_table(messages: DataFrame) -> DataFrame:
     )
 
 
-def measure_table(messages: DataFrame, topic: str = "medidas") -> tuple[DataFrame, DataFrame]:
-    """(measures, rejects) from ``{id, timestamp, measure}`` messages.
+def measure_requests(messages: DataFrame, topic: str = "medidas") -> DataFrame:
+    """Every ``{id, timestamp, measure}`` message with the first part at fault in ``reason``, null if it can be stored.
 
-    ``timestamp`` is epoch seconds; up to six decimals are kept exactly as
-    microseconds, and a finer value rejects the message.  ``id`` and
-    ``measure`` are null when JSON null or absent.
+    ``json``: no JSON object.  ``timestamp``: no number of epoch seconds, or finer than a microsecond; zeros at the end don't
+    make it finer.  ``id``, ``measure``: given, but no whole number of 64 bits.
     """
-    df = parsed(messages, topic)
-    v = F.col("v")
-    # The variant may hold a long fraction as a double, so the number is also
-    # read as written: its text decides the precision check and the value.
-    raw_ts = vget(v, "$.timestamp", "variant")
-    has_ts = raw_ts.isNotNull() & ~F.is_variant_null(raw_ts)
-    text = F.regexp_extract(
-        F.col("payload"), r'"timestamp"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)', 1
+    parts = parsed(messages, topic).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("broker_timestamp"), "text", "v",
+        # a JSON object from the first character on, and the kind of each value, found once for each message
+        F.explode(F.array(F.when(F.col("v").isNotNull(), F.struct(*(F.schema_of_variant(vget(F.col("v"), f"$.{f}", "variant")).alias(f) for f in ("id", "timestamp", "measure")))))).alias("kinds"),
     )
-    secs = F.coalesce(
-        F.when(text != "", text.try_cast("decimal(38,9)")), vget(v, "$.timestamp", "decimal(38,9)")
-    )
-    finer = text.rlike(r"\.[0-9]{6}[0-9]*[1-9]") & ~text.rlike("[eE]")
-    exact = (secs == secs.cast("decimal(38,6)")) & ~finer
+    seconds = vget(F.col("v"), "$.timestamp", "decimal(38,18)")
+    # more digits than the decimal holds show in the number's text
+    exact = (seconds == seconds.try_cast("decimal(26,6)").cast("decimal(38,18)")) & ~vget(F.col("v"), "$.timestamp").rlike(r"\.[0-9]{6}[0-9]*[1-9]$")
+    whole = lambda name: F.coalesce(F.col(f"kinds.{name}").isin("BIGINT", "VOID"), F.lit(True))
     reason = (
-        F.when(v.isNull(), F.lit("invalid_json"))
-        .when(has_ts & secs.isNull(), F.lit("bad_timestamp"))
-        .when(has_ts & ~exact, F.lit("sub_microsecond"))
+        F.when(F.col("v").isNull(), "json")
+        .when(~F.coalesce(F.col("kinds.timestamp").rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)") & exact, F.lit(False)), "timestamp")
+        .when(~whole("id"), "id")
+        .when(~whole("measure"), "measure")
     )
-    micros = (secs * 1_000_000).cast("bigint")
-    out = df.select(
-        "topic", "partition", "offset", "timestamp",
-        vget(v, "$.id", "bigint").alias("id"),
-        F.timestamp_micros(micros).alias("ts"),
-        vget(v, "$.measure", "bigint").alias("measure"),
+    return parts.select(
+        "topic", "partition", "offset", "broker_timestamp", F.col("text").alias("value"),
+        vget(F.col("v"), "$.id", "bigint").alias("id"),
+        F.timestamp_micros((seconds.try_cast("decimal(26,6)") * 1_000_000).try_cast("bigint")).alias("timestamp"),
+        vget(F.col("v"), "$.measure", "bigint").alias("measure"),
         reason.alias("reason"),
     )
-    ok = out.filter(F.col("reason").isNull()).select(
-        "partition", "offset", F.col("timestamp").alias("broker_timestamp"), "id",
-        F.col("ts").alias("timestamp"), "measure",
-    )
-    bad = out.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
-    return ok, bad
+
+
+def measure_table(messages: DataFrame, topic: str = "medidas") -> tuple[DataFrame, DataFrame]:
+    """(measures, rejects) from ``{id, timestamp, measure}`` messages, as :func:`measure_requests` judges them.
+
+    ``id`` and ``measure`` are null when JSON null or absent.
+    """
+    judged = measure_requests(messages, topic)
+    ok = judged.where("reason is null").select("partition", "offset", "broker_timestamp", "id", "timestamp", "measure")
+    return ok, judged.where("reason is not null").select("topic", "partition", "offset", "value", "reason")
 
 
 def measure_export(measures: DataFrame) -> DataFrame:

@@ -69,6 +69,17 @@ def hourly_readings(calibrated: DataFrame) -> DataFrame:
     )
 
 
+def with_hour_values(calibrated: DataFrame) -> DataFrame:
+    """Add ``hour_values``: the meter-day's 24 registers at the start of each hour."""
+    values = F.transform(F.array(*_pulse_sums(0, 23)), lambda s: _value(s.cast("decimal(18,0)")))
+    return _pulse_columns(calibrated).select(*[F.col(c) for c in calibrated.columns], values.alias("hour_values"))
+
+
+def hour_instant(day: Column, hour: Column) -> Column:
+    """The start of an hour of a day at offset +01:00, every day of the year."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400 + (hour - 1) * 3600)
+
+
 HOURLY_COLUMNS = ["reading_id", "version", "id", "numero_serie", "fecha", "valor", "unidad", "precision", "path"]
 
 

@@ -133,6 +133,36 @@ def fan_out(df: DataFrame, sinks: list[Sink], preview: int = 0, fail_batch: bool
     return outcomes
 
 
+def path_exists(spark, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
+def merge_by_day(new: DataFrame, path: str, key: list[str], day_col: str) -> None:
+    """Merge rows into a Parquet table partitioned by the day that their key implies; new rows replace stored ones.
+
+    Only the days delivered are read and rewritten, whatever the size of the table, and merging the same rows again
+    changes nothing.  Nulls in the key are equal, and rows of ``new`` that share a key all stay.  Both sides are kept in the shared
+    folder before stored files are replaced.
+    """
+    from caudal.session import shared_root
+
+    spark = new.sparkSession
+    shared_root(spark)
+    part = PART_PREFIX + day_col
+    new = new.withColumn(part, F.coalesce(F.col(day_col).cast("string"), F.lit("none"))).checkpoint()
+    merged = new
+    if path_exists(spark, path):
+        # one value for each day delivered
+        days = [r[part] for r in new.select(part).distinct().collect()]
+        stored = spark.read.schema(new.schema).parquet(path).where(F.col(part).isin(days))
+        keys = new.select(*[F.col(k).alias(f"_{k}") for k in key])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+        merged = stored.join(keys, same, "left_anti").unionByName(new).checkpoint()
+    merged.hint("rebalance", F.col(part)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+
+
 def upsert_table(
     new: DataFrame,
     path: str,

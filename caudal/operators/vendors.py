@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.functions.text import day_instant
+from caudal.functions.text import day_instant, to_decimal
 from caudal.operators.keys import SAPPEL_LINE_FIELDS
 from caudal.sources.exports import file_name, vendor_files
 
@@ -179,3 +179,61 @@ def ikor_records(files: DataFrame, kind: str | None = None) -> DataFrame:
     if kind is not None:
         out = out.filter(F.col("kind") == kind)
     return out
+
+
+GENERIC_COLUMNS = ["fabricante", "version", "id", "numero_serie", "fecha", "valor", "unidad"]
+
+
+def vendor_readings(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(readings, rejected records) of the Sappel, Contazara and Sensus exports in the generic readings layout.
+
+    A date means 00:00 UTC; spaces around dates and numbers are ignored, and numbers are not converted
+    between units.  A record without a serial, a valid date or a valid number is rejected with
+    the first of these at fault.  Repeated deliveries count once.
+    """
+
+    def generic(records: DataFrame, vendor: str, serial: Column, date: Column, pattern: str, number: Column, unit: Column) -> DataFrame:
+        return records.select(
+            "path",
+            F.lit(vendor).alias("fabricante"), F.lit("").alias("version"), F.lit("").alias("id"),
+            serial.alias("numero_serie"),
+            day_instant(F.trim(date), pattern).alias("fecha"),
+            to_decimal(number, 26, 6).alias("valor"),
+            F.coalesce(unit, F.lit("")).alias("unidad"),
+        )
+
+    sappel, _ = sappel_records(files)
+    contazara = contazara_records(files)
+    sensus, _ = sensus_records(files)
+    key = lambda name: F.col("keys")[name]
+    records = (
+        generic(sappel, "SAPPEL", F.col("id_tRF"), F.col("fechalectura"), "yyyy-MM-dd", F.col("indice"), F.col("unidad"))
+        .unionByName(generic(contazara, "CONTAZARA", key("ser_num"), key("date"), "dd/MM/yyyy", F.col("cifra"), key("units")))
+        .unionByName(generic(sensus.where(file_name(F.col("path")).startswith("L")), "SENSUS", F.col("RadioAddress"), F.col("Date"), "dd/MM/yyyy", F.col("Value"), F.lit("")))
+    )
+    reason = (
+        F.when(F.coalesce("numero_serie", F.lit("")) == "", "numero_serie").when(F.col("fecha").isNull(), "fecha").when(F.col("valor").isNull(), "valor")
+    )
+    judged = records.withColumn("reason", reason)
+    return judged.where("reason is null").select(*GENERIC_COLUMNS).distinct(), judged.where("reason is not null")
+
+
+def unread_lines(files: DataFrame) -> DataFrame:
+    """Lines of Sensus and Contazara exports that enter no record: path, line_no, line, reason.
+
+    ``fields``: a Sensus line, after the header, with too few or too many fields.  ``entry``: a Contazara line that is no
+    ``key => value``.  ``unterminated``: an entry that no bdaddress follows.  Blank lines are no loss.
+    """
+    name = file_name(F.col("path"))
+    expected = F.when(name.startswith("L"), len(SENSUS_READING_FIELDS)).when(name.startswith("A"), len(SENSUS_ALARM_FIELDS))
+    sensus = file_lines(vendor_files(files, "SENSUS")).where((F.col("line_no") > 1) & (F.size(F.split("line", ";", -1)) != expected))
+
+    lines = F.transform(F.split("text", "\n"), lambda line: F.regexp_replace(line, "\r$", ""))
+    docs = vendor_files(files, "CONTAZARA").select("path", F.explode(F.array(lines)).alias("lines"))
+    ends = F.transform("lines", lambda line, at: F.when(line.rlike("^\tbdaddress =>( .*)?$"), at))
+    # found once for each file, before its lines become rows
+    docs = docs.select("path", "lines", F.explode(F.array(F.coalesce(F.array_max(ends), F.lit(-1)))).alias("end"))
+    entries = docs.select("path", "end", F.posexplode("lines").alias("at", "line"))
+    reason = F.when(~F.col("line").rlike("(?s)^\t.*? =>( .*)?$"), "entry").when(F.col("at") > F.col("end"), "unterminated")
+    contazara = entries.select("path", (F.col("at") + 1).cast("int").alias("line_no"), "line", reason.alias("reason")).where("reason is not null")
+    return sensus.select("path", "line_no", "line", F.lit("fields").alias("reason")).unionByName(contazara).where(F.col("line").rlike(r"\S"))

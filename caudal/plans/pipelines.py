@@ -265,6 +265,12 @@ def measure_ingest_service(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def measure_request_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Measure requests that were refused, with the part at fault, to tell their callers."""
+    _, refused = mg.measure_table(read_table(spark, root, "meter_messages"))
+    return refused.select("partition", "offset", "value", "reason")
+
+
 def store_and_publish(spark: SparkSession, root: str) -> DataFrame:
     """The measures published after storing, one per request, with their ids."""
     folder = run_folder(spark, "store-publish")

@@ -40,6 +40,11 @@ def ikor_records(spark: SparkSession, root: str) -> DataFrame:
     return vd.ikor_records(_files(spark, root))
 
 
+def vendor_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of Sensus and Contazara exports that end up in no record, with the reason."""
+    return vd.unread_lines(_files(spark, root))
+
+
 # Reference SQL (DuckDB) for the Sappel records, used by the tests.
 SAPPEL_RECORDS_SQL = """
 WITH files AS (

@@ -122,8 +122,8 @@ def test_measures_keep_microseconds_and_reject_finer(spark):
     ok, bad = mg.measure_table(msgs)
     rows = ok.orderBy("offset").collect()
     assert str(rows[0]["timestamp"]) == "2017-04-18 10:40:48.122000"
-    assert rows[0]["id"] is None and rows[1]["id"] == 4 and rows[1]["timestamp"] is None
-    assert [r["reason"] for r in bad.collect()] == ["sub_microsecond"]
+    assert rows[0]["id"] is None and len(rows) == 1
+    assert [r["reason"] for r in bad.collect()] == ["timestamp", "timestamp"]
     back = mg.measure_export(ok.select("id", "timestamp", "measure")).orderBy("id").collect()
     parsed = [json.loads(r["value"]) for r in back]
     assert {"id": None, "timestamp": 1492512048.122, "measure": 5} in parsed
@@ -141,3 +141,32 @@ def test_flat_readings_reject_non_objects(spark):
     rows = mg.flat_readings(msgs).collect()
     assert len(rows) == 1 and rows[0]["valor"] == Decimal("12.5") and rows[0]["numero_serie"] is None
     assert [r["reason"] for r in mg.flat_rejects(msgs).collect()] == ["invalid_json"]
+
+
+def test_valor_keeps_its_text_and_only_numbers_count(spark):
+    texts = ["4390.0", "5e-05", "-0.10", "true", '"12.5"', "null", "7"]
+    flat = [("lecturas", f'{{"id":"\\"valor\\": 3","valor" : {t},"version":"V"}}') for t in texts]
+    envelope = ("lecturasgenericas", '{"lecturas":[' + ",".join(f'{{"fecha":"f","valor":{t}}}' for t in texts) + "]}")
+    newer = ("lecturasgenericas", '{"lecturas":[{"Datolecturas":[{"valor":4390.0,"version":"V"}]}]}')
+    log = message_log(spark, [*flat, envelope, newer])
+    as_text = [r["valor"] for r in mg.flat_readings(log, valor_as_text=True).orderBy("offset").collect()]
+    assert as_text == ["4390.0", "5e-05", "-0.10", None, None, None, "7"]
+    numbers = [r["valor"] for r in mg.flat_readings(log).orderBy("offset").collect()]
+    assert numbers == [Decimal("4390"), Decimal("0.00005"), Decimal("-0.1"), None, None, None, Decimal(7)]
+    routed = mg.route_envelopes(log)
+    assert [r["valor"] for r in mg.envelope_readings(routed).orderBy("offset", "item").collect()] == ["4390.0", "5e-05", "-0.10", "true", "12.5", None, "7", "4390.0"]
+    assert [r["value"] for r in mg.split_envelopes(log).collect()] == ['{"valor":4390.0,"version":"V"}']
+    generic = [r["valor"] for r in mg.generic_readings_table(log).orderBy("offset").collect()]
+    assert sorted(map(str, generic)) == sorted(map(str, ["4390.0", "5e-05", "-0.10", "true", "12.5", None, "7", "7", "4390.0"]))
+
+
+def test_refused_measure_requests_name_the_part_at_fault(spark):
+    cases = {
+        '{"id":1,"timestamp":1492512048.122000000,"measure":5}': None, '{"id":null,"timestamp":1492512048,"measure":null}': None, '{"timestamp":-1.5e3,"other":[1]}': None,
+        '{"timestamp":1492512048.1220001,"measure":"x"}': "timestamp", '{"timestamp":null}': "timestamp", '{"id":"a"}': "timestamp", '{"timestamp":"1"}': "timestamp",
+        "[1]": "json", "x": "json", '{"timestamp":1': "json", '{"id":"1","timestamp":1,"measure":"x"}': "id", '{"id":1.5,"timestamp":1}': "id", '{"id":9223372036854775808,"timestamp":1}': "id",
+        '{"id":5,"timestamp":1,"measure":true}': "measure",
+    }
+    taken, refused = mg.measure_table(message_log(spark, [("medidas", t) for t in cases] + [("lecturas", "x")]))
+    assert {r["value"]: r["reason"] for r in refused.collect()} == {t: why for t, why in cases.items() if why}
+    assert taken.count() == 3

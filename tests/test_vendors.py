@@ -65,3 +65,23 @@ def test_ikor_blocks(spark):
     assert rows[2]["fields"]["D_C"] == "4" and rows[2]["fields"]["PORC_BAT"] == "90"
     assert vd.ikor_records(files(spark), "idd").count() == 1
     assert vd.ikor_records(files(spark)).filter(F.col("kind") == "header").count() == 1
+
+
+def test_lines_that_enter_no_record(spark):
+    more = "\tser_num => 1\r\n \t\nno entry\r\n\tbdaddress => \n\tbdaddress\n\tser_num =>\n\tlast => x"
+    extra = landing(spark, [("/landing/CONTAZARA/CZ_2.txt", more, 1), ("/landing/SENSUS_ELSTER_ARSON/X1.csv", "a\nb;c\n", 1), ("/landing/CONTAZARA/CZ_3.DAT", "x", 1)])
+    found = [(r["path"].split("/")[-1], r["line_no"], r["line"], r["reason"]) for r in vd.unread_lines(files(spark).unionByName(extra)).collect()]
+    assert sorted(found) == [
+        ("CZ_1.txt", 5, "\tnoise", "entry"), ("CZ_1.txt", 9, "\tdate => 01/02/2024", "unterminated"),
+        ("CZ_2.txt", 3, "no entry", "entry"), ("CZ_2.txt", 5, "\tbdaddress", "entry"), ("CZ_2.txt", 6, "\tser_num =>", "unterminated"), ("CZ_2.txt", 7, "\tlast => x", "unterminated"),
+        ("L1.csv", 3, "01/02/2026;H;601", "fields"),
+    ]
+
+
+def test_generic_readings_of_all_vendors(spark):
+    block = "\tser_num => 77\n\tdate => 31/01/2024 \n\tbus_meters =>  5 \n\tunits => hl\n\tbdaddress => A\n"
+    extra = landing(spark, [("/landing/CONTAZARA/CZ_2.txt", block * 2, 1), ("/landing/CONTAZARA/CZ_3.txt", block, 2)])
+    readings, rejected = vd.vendor_readings(files(spark).unionByName(extra))
+    rows = sorted((r["fabricante"], r["numero_serie"], str(r["fecha"]), float(r["valor"]), r["unidad"]) for r in readings.collect())
+    assert rows == [("CONTAZARA", "77", "2024-01-31 00:00:00", 5.0, "hl"), ("SAPPEL", "A1", "2024-01-31 00:00:00", 1250.0, "l"), ("SENSUS", "600", "2026-02-01 00:00:00", 5.5, "")]
+    assert sorted((r["path"].split("/")[-1], r["reason"]) for r in rejected.collect()) == [("7000_30_20240131.csv", "numero_serie"), ("CZ_1.txt", "numero_serie"), ("CZ_1.txt", "numero_serie")]
