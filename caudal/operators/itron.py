@@ -243,6 +243,7 @@ def itron_meter_heads(docs: DataFrame) -> DataFrame:
     heads = docs.filter("ok").select(
         "path",
         *[c for c in ("file_id", "modification_time") if c in docs.columns],
+        F.col(fs + "._StartDataDate").alias("start_date"),
         F.col(fs + "._EndDataDate").alias("end_date"),
         F.posexplode("meters").alias("meter_pos", "fragment"),
     )
@@ -363,12 +364,12 @@ def calibrate(meter_days: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cal.filter(F.col("reason").isNull()), cal.filter(F.col("reason").isNotNull())
 
 
-def alarm_record(meter_days: DataFrame) -> DataFrame:
+def alarm_record(meter_days: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The 25-field alarm record of each meter-day, keyed by id and numero_serie.
 
     Both dates are the DataDate text; the backflow interval is one day in
     seconds; mapped attributes keep their text ('' when absent) and the other
-    fields are ''.
+    fields are ''.  Columns named in ``carry`` are kept.
     """
     mapped = dict(ALARM_MAP)
     cols = []
@@ -383,7 +384,7 @@ def alarm_record(meter_days: DataFrame) -> DataFrame:
             c = F.lit("")
         cols.append(c.alias(f))
     extra = [c for c in ("path", "meter_pos", "day_pos", "data_date", "version") if c in meter_days.columns]
-    return meter_days.select(*extra, "id", "numero_serie", *cols)
+    return meter_days.select(*extra, *carry, "id", "numero_serie", *cols)
 
 
 def _offset_midnight(date_text: Column) -> Column:

@@ -166,17 +166,20 @@ def hourly_consumption(calibrated: DataFrame) -> DataFrame:
     return per_hour.select(*METER, fecha.alias("fecha"), consumo.cast("decimal(27,6)").alias("consumo"))
 
 
-def meter_day_completeness(meter_days: DataFrame) -> DataFrame:
-    """Per meter and day of the export windows that list it: present and missing hours."""
+def meter_day_completeness(meter_days: DataFrame, meters: DataFrame) -> DataFrame:
+    """Per meter and day of the windows of the files that list it: present and missing hours.
+
+    ``meters`` are the meter elements with their file's ``start_date`` and ``end_date``; one without any day counts.
+    """
     days = meter_days.select(
         "numero_serie", "id", "data_date",
         F.aggregate(
             "pulses", F.lit(0),
-            lambda acc, x: acc + F.when(F.trim(x).try_cast("int").isNull(), 1).otherwise(0),
+            lambda acc, x: acc + F.when(F.trim(x).try_cast("decimal(38,0)").isNull(), 1).otherwise(0),
         ).alias("missing"),
     ).groupBy("numero_serie", "id", "data_date").agg(F.min("missing").alias("missing"))
     window = (
-        meter_days.select(
+        meters.select(
             "numero_serie", "id",
             F.try_to_timestamp(F.col("start_date"), F.lit("yyyy-MM-dd")).cast("date").alias("s"),
             F.try_to_timestamp(F.col("end_date"), F.lit("yyyy-MM-dd")).cast("date").alias("e"),
@@ -186,9 +189,9 @@ def meter_day_completeness(meter_days: DataFrame) -> DataFrame:
         .select("numero_serie", "id", F.explode(F.sequence("s", "e")).alias("day"))
         .distinct()
     )
-    joined = window.join(
-        days.withColumnRenamed("data_date", "day"), ["numero_serie", "id", "day"], "left"
-    )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("numero_serie", "id")]
+    days = days.select(F.col("numero_serie").alias("_numero_serie"), F.col("id").alias("_id"), "data_date", "missing")
+    joined = window.join(days, [*same, F.col("day") == F.col("data_date")], "left")
     return joined.select(
         "numero_serie", "id", "day",
         F.col("missing").isNotNull().alias("present"),

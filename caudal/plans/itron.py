@@ -96,7 +96,7 @@ def hourly_consumption(spark: SparkSession, root: str) -> DataFrame:
 
 def meter_day_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per meter and day of its export windows: whether data came and how many hours lack pulses."""
-    return rd.meter_day_completeness(meter_days_all(spark, root))
+    return rd.meter_day_completeness(meter_days_all(spark, root), it.itron_meter_heads(documents(spark, root)))
 
 
 def register_regressions(spark: SparkSession, root: str) -> DataFrame:

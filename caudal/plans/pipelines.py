@@ -26,19 +26,18 @@ def latest_first() -> list:
     return [F.col("modification_time").desc_nulls_last(), F.col("path").desc(), F.col("day_pos").desc()]
 
 
-def ingest_itron_exports(files: DataFrame, folder: str, batch_id: int | None = None) -> dict[str, str]:
+def ingest_itron_exports(files: DataFrame, folder: str) -> dict[str, str]:
     """Decode a landing folder's Itron exports and store readings, alarms, topology and rejects.
 
     Readings are merged into ``<folder>/readings`` by (version, id,
     numero_serie, fecha), the copy from the latest file winning, partitioned
     by route; re-running the same files adds no rows.  Alarms, topology and
-    rejects are kept per batch; unless given, the batch id follows from the
-    files' paths and stamps, so another delivery never replaces them.  The
-    decoded meter-days are checkpointed once and feed all four outputs.
+    rejects are kept per file, by day of arrival: a file that comes again, alone or
+    among others, replaces what it gave before.  The decoded meter-days are checkpointed once and feed all four outputs.
     """
     shared_root(files.sparkSession)
-    if batch_id is None:
-        batch_id = files.agg(F.bit_xor(F.xxhash64("path", "modification_time"))).first()[0] or 0
+    arrived = F.to_date("modification_time")
+    by_file = lambda rows, name: sk.merge_by_day(rows, paths[name], ["path"], "arrived")
     docs = it.itron_documents(files).persist()
     try:
         meters = it.itron_meters(docs)
@@ -50,13 +49,11 @@ def ingest_itron_exports(files: DataFrame, folder: str, batch_id: int | None = N
         sk.upsert_table(
             readings, paths["readings"], ["version", "id", "numero_serie", "fecha"], latest_first(), "route_id"
         )
-        sk.append_parquet(it.alarm_record(days).drop("meter_pos", "day_pos"), paths["alarms"], "data_date", batch_id)
-        sk.append_parquet(it.itron_topology(docs, it.itron_meter_heads(docs)), paths["topology"], "tipo_activo", batch_id)
-        sk.append_parquet(it.rejected_files(docs), paths["rejected_files"], None, batch_id)
-        sk.append_parquet(
-            cal.filter(F.col("reason").isNotNull()).select(*it.CALIBRATE_COLUMNS[:5], "reason"),
-            paths["rejected_days"], None, batch_id,
-        )
+        stamps = files.select("path", arrived.alias("arrived"))
+        by_file(it.alarm_record(days.withColumn("arrived", arrived), ("arrived",)).drop("meter_pos", "day_pos"), "alarms")
+        by_file(it.itron_topology(docs, it.itron_meter_heads(docs)).withColumn("arrived", arrived), "topology")
+        by_file(it.rejected_files(docs).join(stamps, "path"), "rejected_files")
+        by_file(cal.filter(F.col("reason").isNotNull()).select(*it.CALIBRATE_COLUMNS[:5], "reason", arrived.alias("arrived")), "rejected_days")
         return paths
     finally:
         docs.unpersist()

@@ -9,6 +9,9 @@ checkpoint, and returns the table it stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,33 +120,45 @@ def run_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(counts, "consumer string, n_rows bigint")
 
 
+def stop_and_resume(make_stream: Callable[[], DataFrame], process: Callable[[DataFrame, int], None], checkpoint: str, stop_at: int = 1) -> list[int]:
+    """Run a consumer that breaks off after storing batch ``stop_at``, before its checkpoint knows; run it again to the end.
+
+    This is the hardest moment to stop: the restart gets that batch once more.  Returns the batches in the order handled.
+    """
+    handled: list[int] = []
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        again = batch_id in handled
+        process(batch, batch_id)
+        handled.append(batch_id)
+        if batch_id == stop_at and not again:
+            raise InterruptedError("stopped between storing a batch and its checkpoint")
+
+    for _ in range(2):
+        query = make_stream().writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+            break
+        except StreamingQueryException as error:
+            if "InterruptedError" not in str(error):
+                raise
+    return handled
+
+
 def resume_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Rows stored by the flat-readings consumer stopped after one batch and restarted.
+    """Rows stored by the flat-readings consumer, broken off with work left and restarted from its checkpoint.
 
-    The first run takes a single micro-batch and stops; the second resumes
-    from the same checkpoint and consumes the rest.  The stored row count
-    equals that of an uninterrupted run.
+    The stored rows equal those of an uninterrupted run.
     """
     folder = run_folder(spark, "resume")
     watch = f"{folder}/watch"
     stage_messages(spark, root, watch)
     schema = read_table(spark, root, "meter_messages").schema
-    process = cs.flat_reading_consumer(f"{folder}/readings", f"{folder}/rejects")
-    checkpoint = f"{folder}/checkpoint"
 
     def stream() -> DataFrame:
-        return (
-            spark.readStream.schema(schema).option("maxFilesPerTrigger", "2").parquet(watch)
-            .filter(F.col("topic") == "lecturas")
-        )
-
-    def handle(batch, batch_id):
-        if not batch.isEmpty():
-            process(batch, batch_id)
-
-    first = stream().writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(once=True).start()
-    first.awaitTermination()
-    _run(stream(), process, checkpoint)
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", "2").parquet(watch).filter(F.col("topic") == "lecturas")
+
+    stop_and_resume(stream, cs.flat_reading_consumer(f"{folder}/readings", f"{folder}/rejects"), f"{folder}/checkpoint")
     n = spark.read.parquet(f"{folder}/readings").count()
     return spark.createDataFrame([("flat_readings", n)], "consumer string, n_rows bigint")
 

@@ -1,5 +1,6 @@
 """Itron export decoding on small made-up exports with the awkward cases."""
 
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -165,7 +166,29 @@ def test_second_delivery_replaces_readings_and_keeps_alarms(spark, tmp_path):
     assert stored.count() == before == stored.select("version", "id", "numero_serie", "fecha").distinct().count()
     assert {r["route_id"] for r in stored.select("route_id").distinct().collect()} == {"10"}
     alarms = spark.read.parquet(paths["alarms"])
-    assert alarms.select("batch_id").distinct().count() == 2
+    assert {r["path"]: r["count"] for r in alarms.groupBy("path").count().collect()} == {f"/landing/ITRON/{name}.xml": alarms.count() // 2 for name in "ab"}
+
+
+def test_growing_folder_adds_only_the_new_files_rows(spark, tmp_path):
+    broken = [("/landing/ITRON/bad.xml", "<Route", 1)]
+    one = landing(spark, [("/landing/ITRON/a.xml", EXPORT, 1), *broken])
+    both = landing(spark, [("/landing/ITRON/a.xml", EXPORT, 1), *broken, ("/landing/ITRON/b.xml", EXPORT, 1)])
+    counts = []
+    for files_ in (one, both, both):
+        paths = ingest_itron_exports(files_, str(tmp_path))
+        counts.append([spark.read.parquet(paths[name]).count() for name in ("alarms", "topology", "rejected_files")])
+    alarms, topology, rejected = counts[0]
+    assert counts[1] == counts[2] == [2 * alarms, 2 * topology, rejected] and rejected == 1
+
+
+def test_completeness_lists_meters_without_any_day(spark):
+    bare = re.sub(r"(?s)(<MiuCybleFdc [^>]*>).*?</MiuCybleFdc>", r"\1</MiuCybleFdc>", EXPORT)
+    docs = it.itron_documents(landing(spark, [("/landing/ITRON/a.xml", bare, 1)]))
+    heads = it.itron_meter_heads(docs)
+    window = rd.meter_day_completeness(it.meter_days_all(it.itron_meters(docs)), heads)
+    empty = [r for r in window.collect() if not r["present"]]
+    assert window.select("numero_serie", "id").distinct().count() == heads.select("numero_serie", "id").distinct().count()
+    assert empty and all(r["missing_hours"] == 24 for r in empty)
 
 
 def test_large_pulse_counts_are_added_in_full(spark):

@@ -24,6 +24,16 @@ def test_restart_adds_no_rows(spark, sf001):
     assert resumed == whole
 
 
+def test_broken_off_batch_is_handled_again(spark, tmp_path):
+    watch = str(tmp_path / "watch")
+    for k in range(4):
+        spark.createDataFrame([(k,), (k,)], "n int").coalesce(1).write.mode("append").parquet(watch)
+    stream = lambda: spark.readStream.schema("n int").option("maxFilesPerTrigger", "1").parquet(watch)
+    store = lambda batch, number: sk.append_parquet(batch, str(tmp_path / "out"), None, number)
+    assert streams.stop_and_resume(stream, store, str(tmp_path / "checkpoint")) == [0, 1, 1, 2, 3]
+    assert sorted(r["n"] for r in sk.read_parquet_table(spark, str(tmp_path / "out")).collect()) == [0, 0, 1, 1, 2, 2, 3, 3]
+
+
 def test_replayed_batch_is_not_stored_twice(spark, tmp_path):
     df = spark.createDataFrame([("001", "a"), ("", "b"), (None, "c")], "k string, v string")
     path = str(tmp_path / "t")
@@ -72,6 +82,8 @@ def test_gateway_paths_on_made_up_chain(spark):
             ("colector", "c9", "c8", "colector", None),
             ("modulo", "m3", "zz", "colector", None),
             ("modulo", "m4", "", "", None),
+            ("modulo", "m5", "c1", None, None),
+            ("modulo", "m6", None, None, None),
         ],
         "tipo_activo string, serial_number string, id_padre string, tipo_activo_padre string, fecha timestamp",
     )
@@ -79,7 +91,8 @@ def test_gateway_paths_on_made_up_chain(spark):
     assert got["m1"] == ("g", 3, False)
     assert got["m2"][0] is None and got["m2"][2] is True
     assert got["m3"] == (None, 1, False)
-    assert got["m4"] == (None, 0, False)
+    assert got["m4"] == got["m6"] == (None, 0, False)
+    assert got["m5"][0] is None and len(got) == 6
 
 
 def test_export_ingest_is_idempotent_and_unique(spark, sf001):
