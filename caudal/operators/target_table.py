@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from caudal.functions.text import offset_hour_text, uuid_shaped
 from caudal.operators.quality import ALLOWED_PRECISIONS
 from caudal.operators.readings import hour_instant, with_hour_values
+from caudal.operators.supply import point_at, points_by_meter
 
 #: The table's columns, in order.
 TARGET_COLUMNS = [
@@ -27,13 +28,6 @@ def code_ids(codes: DataFrame, wanted: dict[str, str]) -> dict[str, int | None]:
     return {kind: found.get(kind) for kind in wanted}
 
 
-def points_by_meter(supply_points: DataFrame) -> DataFrame:
-    """The installations of each meter serial as one array: a meter has a handful of them in its life."""
-    installed = supply_points.where("numero_serie is not null and fecha_alta is not null")
-    point = F.struct("fecha_alta", "punto_suministro_id", "activo_codigo_hash", "fecha_baja")
-    return installed.groupBy(F.col("numero_serie").alias("serial")).agg(F.collect_list(point).alias("points"))
-
-
 def target_readings(meter_days: DataFrame, supply_points: DataFrame, codes: DataFrame, usuario: str, fecha_creacion: dt.datetime) -> DataFrame:
     """24 rows of the target table for each calibrated meter-day, each with ``reason``, null if the table takes it.
 
@@ -56,9 +50,8 @@ def target_readings(meter_days: DataFrame, supply_points: DataFrame, codes: Data
     hours = days.join(points_by_meter(supply_points), F.col("numero_serie") == F.col("serial"), "left").select("*", F.posexplode("hour_values").alias("hour", "register"))
     hours = hours.withColumn("fecha_lectura", hour_instant(F.col("data_date"), F.col("hour")))
     at = F.col("fecha_lectura")
-    point = F.array_max(F.filter("points", lambda p: (p["fecha_alta"] <= at) & (p["fecha_baja"].isNull() | (at < p["fecha_baja"]))))
     # the array of one keeps the choice from being made again for each field
-    hours = hours.select("*", F.explode(F.array(point)).alias("point")).withColumn("valor", F.col("register").try_cast("decimal(18,6)"))
+    hours = hours.select("*", F.explode(F.array(point_at(at))).alias("point")).withColumn("valor", F.col("register").try_cast("decimal(18,6)"))
     reason = (
         F.when(at.isNull(), "fecha_lectura")
         .when(F.col("valor").isNull(), "valor")
