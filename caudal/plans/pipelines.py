@@ -17,6 +17,7 @@ from caudal.operators import keys as ky
 from caudal.operators import messages as mg
 from caudal.operators import readings as rd
 from caudal.operators import sinks as sk
+from caudal.operators.snapshots import add_version, latest_version
 from caudal.plans import itron as pi
 from caudal.session import run_folder, shared_root
 from caudal.sources.tables import read_table
@@ -232,34 +233,37 @@ def assign_ids(requests: DataFrame, stored: DataFrame) -> DataFrame:
     return requests.filter(F.col("id").isNotNull()).unionByName(fresh)
 
 
-def store_and_publish_measures(requests: DataFrame, stored: DataFrame, folder: str) -> tuple[str, DataFrame]:
-    """Store requests into a new measures table, then publish them with their ids.
+def store_and_publish_measures(requests: DataFrame, initial: DataFrame, folder: str, attempts: int = 20) -> DataFrame:
+    """Store requests in the measures table ``<folder>/stored_measures``, then publish them with their ids; returns the latter.
 
-    A request with an id replaces the stored row (the last request by offset
-    wins).  The new table is written before anything is published, and the
-    published rows are read from what was stored.
+    A request with an id replaces the stored row (the last request by offset wins).  ``initial`` are the rows of a table
+    without a version yet.  If another run stores its requests meanwhile, ids are given out anew above
+    those, so two runs never share one.  Nothing is published before it is stored.
     """
     from pyspark.sql import Window
 
-    with_ids = assign_ids(requests, stored)
+    spark, table = requests.sparkSession, f"{folder}/stored_measures"
     last = Window.partitionBy("id").orderBy(F.col("offset").desc(), F.col("partition").desc())
-    latest = with_ids.withColumn("_r", F.row_number().over(last)).filter("_r = 1").drop("_r")
-    kept = stored.join(latest.select("id"), "id", "left_anti").select("id", "timestamp", "measure")
-    table = f"{folder}/stored_measures"
-    kept.unionByName(latest.select("id", "timestamp", "measure")).write.parquet(table)
-    stored_requests = latest.select("offset", "partition", "id", "timestamp", "measure")
-    stored_requests.write.parquet(f"{folder}/published_rows")
-    published = requests.sparkSession.read.parquet(f"{folder}/published_rows")
-    sk.publish_messages(mg.measure_export(published), "medidas", folder=folder)
-    return table, published
+    for _ in range(attempts):
+        number, stored = latest_version(spark, table)
+        stored = initial if stored is None else stored
+        latest = assign_ids(requests, stored).withColumn("_r", F.row_number().over(last)).where("_r = 1")
+        rows = run_folder(spark, "taken-measures")
+        latest.select("offset", "partition", "id", "timestamp", "measure").write.parquet(rows)
+        taken = spark.read.parquet(rows)
+        kept = stored.join(taken.select("id"), "id", "left_anti").select("id", "timestamp", "measure")
+        if add_version(kept.unionByName(taken.select("id", "timestamp", "measure")), table, number + 1):
+            sk.publish_messages(mg.measure_export(taken), "medidas", folder=folder)
+            return taken
+    raise RuntimeError(f"other writers were first {attempts} times; no request was stored")
 
 
 def measure_ingest_service(spark: SparkSession, root: str) -> DataFrame:
     """The measures table after storing every valid measure request."""
     folder = run_folder(spark, "measures")
     requests, _ = mg.measure_table(read_table(spark, root, "meter_messages"))
-    table, _ = store_and_publish_measures(requests, read_table(spark, root, "stored_measures"), folder)
-    return spark.read.parquet(table)
+    store_and_publish_measures(requests, read_table(spark, root, "stored_measures"), folder)
+    return latest_version(spark, f"{folder}/stored_measures")[1]
 
 
 def measure_request_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -272,5 +276,4 @@ def store_and_publish(spark: SparkSession, root: str) -> DataFrame:
     """The measures published after storing, one per request, with their ids."""
     folder = run_folder(spark, "store-publish")
     requests, _ = mg.measure_table(read_table(spark, root, "meter_messages"))
-    _, published = store_and_publish_measures(requests, read_table(spark, root, "stored_measures"), folder)
-    return published.select("offset", "id", "timestamp", "measure")
+    return store_and_publish_measures(requests, read_table(spark, root, "stored_measures"), folder).select("offset", "id", "timestamp", "measure")
