@@ -137,7 +137,7 @@ def itron_export_to_envelopes_gen1(spark: SparkSession, root: str) -> DataFrame:
 
 
 def itron_export_to_envelopes_gen2(spark: SparkSession, root: str) -> DataFrame:
-    """Newer producer: per readable file, reading envelopes in bounded parts and one topology envelope."""
+    """Newer producer: per readable file, reading and topology envelopes in parts under the broker's limit."""
     folder = run_folder(spark, "producer-gen2")
     docs = pi.documents(spark, root)
     valid = docs.filter("ok").select("path")
@@ -146,9 +146,7 @@ def itron_export_to_envelopes_gen2(spark: SparkSession, root: str) -> DataFrame:
         F.lit("0001").alias("kind"), "path", F.coalesce("part", F.lit(0)).alias("part"),
         F.coalesce("value", ev.empty_readings_envelope()).alias("value"),
     )
-    topo = ev.pack_topology(it.itron_topology(docs, it.itron_meter_heads(docs)), "topologia").select(
-        F.lit("0002").alias("kind"), "path", F.lit(0).alias("part"), "value"
-    )
+    topo = ev.pack_topology_parts(it.itron_topology(docs, it.itron_meter_heads(docs))).select(F.lit("0002").alias("kind"), "path", "part", "value")
     out = with_empty.unionByName(topo)
     sk.publish_messages(out, "lecturasgenericas", folder=folder)
     return out
