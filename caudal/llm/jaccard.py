@@ -4,8 +4,9 @@ Two documents of similarity t share at least one token among the first
 ``n - ceil(t * n) + 1`` tokens of each under *any* order of all tokens.  The
 first order puts rare shingles first (frequencies counted over all documents
 in a table of fixed size), so that passages found in very many documents
-bring nothing together.  A pair must also share such a token under a second,
-independent order before the two whole sets are compared.
+bring nothing together.  A pair must also share such a token under a second
+order, and short bitmaps of the two sets must allow the similarity, before the
+whole sets are fetched and compared.
 
 Groups of near copies are never expanded into all pairs.  Each group of a
 token is first compared with a few of its members; what these links join is one
@@ -126,40 +127,98 @@ def emit_prefixes(width: int, percent: int, classes):
     return run
 
 
-def emit_sets(width: int, percent: int, classes):
-    """Per text its key, whole set, and the prefix under the second order."""
+def bitmap(tokens: np.ndarray) -> bytes:
+    """One bit per token, at its hash modulo a power of two of four to eight bits per token, 64 at least."""
+    bits = np.zeros(1 << max(6, (4 * len(tokens) - 1).bit_length()), bool)
+    bits[(tokens & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The bitmap that the same tokens have at ``size`` bytes."""
+    while len(bits) > size:
+        bits = bits[: len(bits) // 2] | bits[len(bits) // 2 :]
+    return bits
+
+
+def emit_filters(width: int, percent: int, classes):
+    """Per text its key, set size, the prefix under the second order in 32 bits a token, and its bitmap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in pieces(batch.column(0)):
                 hashes, bounds = shingle_sets(texts, width)
                 tokens, owners, _ = prefix(hashes, bounds, classes.value, percent, SECOND_ORDER)
+                tokens = (tokens >> np.uint64(32)).astype(np.uint32)
                 cuts = np.searchsorted(owners, np.arange(len(bounds)))
                 yield pa.record_batch(
                     [
                         pa.array(set_keys(hashes, bounds)),
-                        pa.array([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
-                        pa.array([np.sort(tokens[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                        pa.array(np.diff(bounds).astype(np.int64)),
+                        pa.array([tokens[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                        pa.array([bitmap(hashes[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary()),
                     ],
-                    names=["node", "tokens", "second"],
+                    names=["node", "n", "second", "bits"],
                 )
 
     return run
 
 
+def emit_sets(width: int):
+    """Per text its key and whole set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in pieces(batch.column(0)):
+                hashes, bounds = shingle_sets(texts, width)
+                sets = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+                yield pa.record_batch([pa.array(set_keys(hashes, bounds)), sets], names=["node", "tokens"])
+
+    return run
+
+
+def reaches(same: int, n: int, m: int, percent: int) -> bool:
+    return 100 * same >= percent * (n + m - same)
+
+
+def may_link(n: int, second: pa.Scalar, bits: pa.Scalar, m: int, second2: pa.Scalar, bits2: pa.Scalar, percent: int) -> bool:
+    """Whether two sets share a token of the second order's prefixes and their bitmaps allow the similarity.
+
+    Each bit that only one set has stands for a token or more that the other
+    lacks, so no pair that links is refused.
+    """
+    x, y = (np.frombuffer(v.as_buffer(), np.uint8) for v in (bits, bits2))
+    size = min(len(x), len(y))
+    x, y = folded(x, size), folded(y, size)
+    most = min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
+    if not reaches(most, n, m, percent):
+        return False
+    # tokens cut to 32 bits may be equal by chance, which only lets a pair through
+    return bool(len(np.intersect1d(*(np.frombuffer(v.as_buffer(), np.uint32) for v in (second, second2)))))
+
+
+def filtered(percent: int):
+    """Keep the pairs (a, b) that ``may_link``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, second, bits, m, second2, bits2 = batch.columns[2:]
+            rows = zip(n.to_pylist(), second, bits, m.to_pylist(), second2, bits2)
+            keep = pa.array([may_link(*row, percent) for row in rows], pa.bool_())
+            yield pa.record_batch([batch.column(0), batch.column(1)], names=["a", "b"]).filter(keep)
+
+    return run
+
+
 def verify(percent: int):
-    """Keep the pairs that share a token of the second order's prefixes and reach the similarity."""
+    """Keep the pairs (a, b) whose whole sets reach the similarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
-            for i, (x, y, x2, y2) in enumerate(zip(*(batch.column(k) for k in range(2, 6)))):
-                x2, y2 = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x2, y2))
-                if not len(np.intersect1d(x2, y2, assume_unique=True)):
-                    continue
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                same = len(np.intersect1d(x, y, assume_unique=True))
-                keep[i] = 100 * same >= percent * (len(x) + len(y) - same)
+            for i, sets in enumerate(zip(batch.column(2), batch.column(3))):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in sets)
+                keep[i] = reaches(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent)
             yield pa.record_batch([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep))
 
     return run
@@ -196,16 +255,21 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     first = F.expr(f"n - ({percent} * n + 99) div 100 + 1")
     groups = stored(groups.join(matched.select("node", "n", (F.col("n") - first + F.col("matched")).alias("most")), "node"), "sized-groups")
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that link; only the texts of these pairs are read again."""
-        pairs = stored(pairs, "pairs")
+    def beside(pairs: DataFrame, emit, fields: str) -> DataFrame:
+        """The pairs (a, b) with what ``emit`` gives for a, then for b; only the texts of these pairs are read again."""
         needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(chosen, "node").select("node", "id"), "needed")
         picked = texts.join(needed.select(F.col("id").alias("wanted")).distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-        sets = picked.select("text").mapInArrow(emit_sets(width, percent, classes), "node long, tokens binary, second binary")
-        sets = stored(sets.join(needed, "node", "left_semi").dropDuplicates(["node"]), "whole-sets")
-        x = pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"), F.col("second").alias("x2")), "a")
-        y = pairs.join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"), F.col("second").alias("y2")), "b")
-        return x.join(y, ["a", "b"]).select("a", "b", "x", "y", "x2", "y2").mapInArrow(verify(percent), "a long, b long")
+        given = picked.select("text").mapInArrow(emit, f"node long, {fields}")
+        given = stored(given.join(needed, "node", "left_semi").dropDuplicates(["node"]), "given")
+        x, y = (pairs.join(given.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in given.columns[1:])), side) for side in "ab")
+        return x.join(y, ["a", "b"])
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that link; whole sets move only for pairs that pass the filters."""
+        pairs = stored(pairs, "pairs")
+        close = beside(pairs, emit_filters(width, percent, classes), "n long, second binary, bits binary")
+        close = stored(close.mapInArrow(filtered(percent), "a long, b long"), "close")
+        return beside(close, emit_sets(width), "tokens binary").mapInArrow(verify(percent), "a long, b long")
 
     overlap = "least(n, m, greatest(most, cap))"
     close = F.expr(f"100 * {overlap} >= {percent} * (n + m - {overlap})")

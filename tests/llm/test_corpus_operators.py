@@ -1,11 +1,14 @@
 """Each corpus operator against a brute-force version on small made-up rows, odd ones included."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from caudal.llm import jaccard, line_dedup, packing, personal_data, quality_rules, repeats, rule_ensemble, tokens, toxicity, vector_search
@@ -72,6 +75,28 @@ def test_longer_documents_link_with_a_much_copied_text(spark):
     assert rows_of(found, "doc_id", "n_shingles", "component_id") == components_of_all_pairs(texts)
 
 
+def test_filters_before_whole_sets_refuse_no_link():
+    rng = np.random.default_rng(5)
+    classes = SimpleNamespace(value=np.zeros(jaccard.BINS, np.uint8))
+    words = [f"w{i}" for i in range(3000)]
+    refused = 0
+    for n in (1, 4, 5, 6, 20, 63, 64, 65, 130, 700):
+        base = list(rng.choice(words, n))
+        texts = [" ".join(base), " ".join(base + list(rng.choice(words, n // 5))), " ".join(base[: n - n // 9])]
+        texts += [" ".join(list(rng.choice(words, n // 2)) + base[n // 2 :]), " ".join(rng.choice(words, n))]
+        batch = pa.record_batch([pa.array(texts)], names=["text"])
+        (filters,) = jaccard.emit_filters(5, 80, classes)([batch])
+        (sets,) = jaccard.emit_sets(5)([batch])
+        rows = list(zip(filters["n"].to_pylist(), filters["second"], filters["bits"]))
+        sets = [set(np.frombuffer(v.as_buffer(), np.uint64).tolist()) for v in sets["tokens"]]
+        for i, j in itertools.product(range(len(texts)), repeat=2):
+            links = 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])
+            passes = jaccard.may_link(*rows[i], *rows[j], 80)
+            assert passes or not links
+            refused += not passes
+    assert refused > 100
+
+
 def test_repeated_strings_are_cut(docs, texts):
     want = []
     order = lambda i: float("inf") if i is None else i
