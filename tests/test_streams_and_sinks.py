@@ -2,6 +2,7 @@
 
 import json
 
+from conftest import message_log
 from pyspark.sql import functions as F
 
 from caudal.operators import messages as mg
@@ -9,6 +10,7 @@ from caudal.operators import network as nw
 from caudal.operators import sinks as sk
 from caudal.plans import messages as pm
 from caudal.plans import pipelines, reports, streams
+from caudal.streaming import consumers as cs
 
 
 def test_stream_equals_batch(spark, sf001):
@@ -34,6 +36,24 @@ def test_broken_off_batch_is_handled_again(spark, tmp_path):
     assert sorted(r["n"] for r in sk.read_parquet_table(spark, str(tmp_path / "out")).collect()) == [0, 0, 1, 1, 2, 2, 3, 3]
 
 
+def test_large_envelopes_of_a_batch_are_shared_by_tasks(spark, tmp_path, monkeypatch):
+    reading = {"unidad": "l", "version": "v", "id": "1", "numero_serie": "s", "fecha": "2026-02-01 00:00:00", "valor": 1}
+    value = json.dumps({"codigo_mensaje": "0001", "lecturas": [reading] * 50})
+    # all messages in one of many partitions
+    messages = message_log(spark, [("lecturasgenericas", value)] * 400).coalesce(1)
+    batch = messages.union(spark.createDataFrame(spark.sparkContext.parallelize([], 64), messages.schema))
+    shares = []
+
+    def readings(routed, original=mg.envelope_readings):
+        shares.extend(r["count"] for r in routed.groupBy(F.spark_partition_id()).count().collect())
+        return original(routed)
+
+    monkeypatch.setattr(mg, "envelope_readings", readings)
+    cs.envelope_consumer(str(tmp_path), newer=True)(batch, 0)
+    assert sum(shares) == 400 and max(shares) <= 200
+    assert sk.read_parquet_table(spark, f"{tmp_path}/readings").count() == 400 * 50
+
+
 def test_replayed_batch_is_not_stored_twice(spark, tmp_path):
     df = spark.createDataFrame([("001", "a"), ("", "b"), (None, "c")], "k string, v string")
     path = str(tmp_path / "t")
