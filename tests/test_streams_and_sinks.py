@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from conftest import message_log
 from pyspark.sql import functions as F
 
@@ -36,7 +37,8 @@ def test_broken_off_batch_is_handled_again(spark, tmp_path):
     assert sorted(r["n"] for r in sk.read_parquet_table(spark, str(tmp_path / "out")).collect()) == [0, 0, 1, 1, 2, 2, 3, 3]
 
 
-def test_large_envelopes_of_a_batch_are_shared_by_tasks(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("newer", [False, True])
+def test_large_envelopes_of_a_batch_are_shared_by_tasks(spark, tmp_path, monkeypatch, newer):
     reading = {"unidad": "l", "version": "v", "id": "1", "numero_serie": "s", "fecha": "2026-02-01 00:00:00", "valor": 1}
     value = json.dumps({"codigo_mensaje": "0001", "lecturas": [reading] * 50})
     # all messages in one of many partitions
@@ -49,7 +51,7 @@ def test_large_envelopes_of_a_batch_are_shared_by_tasks(spark, tmp_path, monkeyp
         return original(routed)
 
     monkeypatch.setattr(mg, "envelope_readings", readings)
-    cs.envelope_consumer(str(tmp_path), newer=True)(batch, 0)
+    cs.envelope_consumer(str(tmp_path), newer=newer)(batch, 0)
     assert sum(shares) == 400 and max(shares) <= 200
     assert sk.read_parquet_table(spark, f"{tmp_path}/readings").count() == 400 * 50
 
