@@ -10,7 +10,8 @@ a table of at most ``capacity`` counts.  The plan is made on that table:
 3. real lengths take the places of the rounded ones;
 4. small pieces go, longest first, where the least room is left that holds them.
 
-Spark then numbers the pieces of each length and looks their places up.
+Pieces are numbered by length where they are cut, and look their places up where
+they are stored, so token ids are never shuffled for that.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.llm.storage import stored
@@ -187,6 +188,35 @@ def cut_pieces(encoded: DataFrame, capacity: int, end_id: int, id_col: str) -> D
     )
 
 
+def number_pieces(capacity: int):
+    """Add ``inside``: the number of each piece among those of its length in the same task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            length = np.asarray(batch.column("length"))
+            order = np.argsort(length, kind="stable")
+            ranked = length[order]
+            inside = np.empty(len(length), np.int64)
+            inside[order] = np.arange(len(length)) - np.searchsorted(ranked, ranked) + seen[ranked]
+            seen += np.bincount(length, minlength=capacity + 1)
+            yield pa.record_batch([*batch.columns, pa.array(inside)], names=[*batch.schema.names, "inside"])
+
+    return run
+
+
+TASKS = 1 << 32
+
+
+def first_ranks(lengths: np.ndarray, tasks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of (length, task) in order, and how many pieces of that length earlier tasks have."""
+    keys = lengths * TASKS + tasks
+    order = np.argsort(keys)
+    before = np.cumsum(counts[order]) - counts[order]
+    ranked = lengths[order]
+    return keys[order], before - before[np.searchsorted(ranked, ranked)]
+
+
 def pack_documents(
     docs: DataFrame,
     vocabulary: str,
@@ -207,24 +237,24 @@ def pack_documents(
     """
     cut = cut_pieces(encode_documents(docs, vocabulary, id_col, text_col, added=added), capacity, end_id, id_col)
     cut = cut.select("id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *["ids"] * with_ids, F.spark_partition_id().alias("task"))
-    pieces = stored(cut, "pieces")
-    counts = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "piece-counts")
-    # at most one count per length
-    totals = {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    table = docs.sparkSession.sparkContext.broadcast(places(plan(totals, capacity)))
-
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
-    inside = F.row_number().over(Window.partitionBy("length", "task").orderBy("id", "piece", "ids_crc32")) - 1
-    ranked = pieces.withColumn("inside", inside).join(counts.select("length", "task", before.alias("before")), ["length", "task"])
-    ranked = ranked.select("id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids, (F.col("inside") + F.col("before")).alias("rank"))
+    # numbered by id; each task sorts its own pieces
+    cut = cut.sortWithinPartitions("length", "id", "piece", "ids_crc32")
+    fields = "id long, piece int, start long, length long, ids_crc32 long, " + "ids binary, " * with_ids
+    pieces = stored(cut.mapInArrow(number_pieces(capacity), f"{fields}task int, inside long"), "pieces")
+    # at most one count for each length and task
+    lengths, tasks, counts = (np.asarray(c) for c in pieces.groupBy("length", "task").agg(F.count("*")).toArrow().columns)
+    totals = np.bincount(lengths, counts, minlength=1).astype(np.int64)
+    table = docs.sparkSession.sparkContext.broadcast(
+        (places(plan({n: c for n, c in enumerate(totals.tolist()) if c}, capacity)), *first_ranks(lengths, tasks, counts))
+    )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = table.value
+        at, keys, firsts = table.value
         for batch in batches:
-            length, rank = (np.asarray(batch.column(c)) for c in ("length", "rank"))
+            length, task, inside = (np.asarray(batch.column(c)) for c in ("length", "task", "inside"))
+            rank = firsts[np.searchsorted(keys, length * TASKS + task)] + inside
             k = np.searchsorted(at.keys, length * RANKS + rank, side="right") - 1
-            columns = [*batch.columns[:-1], pa.array(at.sequences[k] + rank), pa.array(at.offsets[k])]
-            yield pa.record_batch(columns, names=[*batch.schema.names[:-1], "sequence_id", "offset"])
+            columns = [*batch.columns[:-2], pa.array(at.sequences[k] + rank), pa.array(at.offsets[k])]
+            yield pa.record_batch(columns, names=[*batch.schema.names[:-2], "sequence_id", "offset"])
 
-    schema = "id long, piece int, start long, length long, ids_crc32 long, " + "ids binary, " * with_ids + "sequence_id long, offset long"
-    return ranked.mapInArrow(look_up, schema).withColumnRenamed("id", id_col)
+    return pieces.mapInArrow(look_up, f"{fields}sequence_id long, offset long").withColumnRenamed("id", id_col)

@@ -185,6 +185,11 @@ def test_words_split_where_the_pattern_splits():
         assert np.frombuffer(words.ids(text), "<u4").tolist() == words.first.encode(text)
 
 
+def test_token_ids_are_not_shuffled_for_their_places(docs):
+    placed = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
+    assert "Exchange" not in placed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_piece_is_packed_once(docs):
     placed = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), capacity=256).collect()
     by_sequence = {}
