@@ -124,7 +124,9 @@ def test_measures_keep_microseconds_and_reject_finer(spark):
     assert str(rows[0]["timestamp"]) == "2017-04-18 10:40:48.122000"
     assert rows[0]["id"] is None and len(rows) == 1
     assert [r["reason"] for r in bad.collect()] == ["timestamp", "timestamp"]
-    back = mg.measure_export(ok.select("id", "timestamp", "measure")).orderBy("id").collect()
+    # a stored measure may lack its timestamp, though no request may
+    stored = ok.select("id", "timestamp", "measure").unionByName(spark.createDataFrame([(4, None, None)], "id long, timestamp timestamp, measure long"))
+    back = mg.measure_export(stored).orderBy("id").collect()
     parsed = [json.loads(r["value"]) for r in back]
     assert {"id": None, "timestamp": 1492512048.122, "measure": 5} in parsed
     assert {"id": 4, "timestamp": None, "measure": None} in parsed
