@@ -12,7 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,10 @@ from caudal.llm.tokens import PATTERN, read_ranks, token_bytes
 
 #: Characters of text whose words share one table of pairs.
 BLOCK_CHARS = 8_000_000
-#: Words kept by a task between texts.
-CACHED_WORDS = 200_000
+#: Words kept by a task between blocks: the first it meets, usual ones among them.
+CACHED_WORDS = 100_000
+#: Words aligned at once; of the others of a block only ids and counts are held.
+ENCODED_WORDS = 10_000
 #: A space after a visible character: no token of either vocabulary reaches across its start.
 WORD_BREAK = re.compile(r"(?<=\S) ")
 
@@ -84,9 +86,7 @@ class Aligner:
             same = b"".join([self.bytes_b[i] for i in b]) == (" " + word).encode()
             found[word] = self.align(self.encode_a(" " + word), b) if same else None
         out = [found[word] if word in found else known[word] for word in words]
-        if len(known) + len(found) > CACHED_WORDS:
-            known.clear()
-        known.update((word, found[word]) for word in new[:CACHED_WORDS] if len(word) < 64)
+        known.update((word, found[word]) for word in new[: CACHED_WORDS - len(known)] if len(word) < 64)
         return out
 
 
@@ -99,10 +99,16 @@ def align_block(texts: list[tuple[bytes, str, int]], known: Aligner) -> dict | N
     """One row for (digest, text, copies) of several texts: their measures, words, and the pairs of those words."""
     number: defaultdict[str, int] = defaultdict(count().__next__)
     places_of = [np.fromiter(map(number.__getitem__, WORD_BREAK.split(text)), np.uint32) for _, text, _ in texts]
-    found = known.words([*number])
-    unspelled = [at for at, entry in enumerate(found) if entry is None]
-    found = [entry or (0, 0, 0, "", (0,)) for entry in found]
-    strings = [entry[3] for entry in found]
+    unspelled, strings, counts, links, linked = [], [], [], [], []
+    for part in batched(number, ENCODED_WORDS):
+        found = known.words([*part])
+        unspelled += [at for at, entry in enumerate(found, len(strings)) if entry is None]
+        found = [entry or (0, 0, 0, "", (0,)) for entry in found]
+        strings += [entry[3] for entry in found]
+        counts.append(np.array([entry[:3] for entry in found], np.int32))
+        links.append(np.array([len(entry[4]) for entry in found], np.int32))
+        linked.append(np.fromiter((p for entry in found for p in entry[4]), np.int64))
+    links = np.concatenate(links)
     digests, sizes, words, copies, hashes = [], [], [], [], []
     for (digest, _, n), own in zip(texts, places_of):
         if not unspelled or not np.isin(own, unspelled).any():
@@ -114,9 +120,8 @@ def align_block(texts: list[tuple[bytes, str, int]], known: Aligner) -> dict | N
     if not digests:
         return None
     places = np.concatenate(words)
-    uses = np.bincount(places, np.repeat(np.array(copies, np.float64), sizes), len(found)).astype(np.int64)
-    links = [len(entry[4]) for entry in found]
-    pairs, pair_of = np.unique(np.fromiter((p for entry in found for p in entry[4]), np.int64, sum(links)), return_inverse=True)
+    uses = np.bincount(places, np.repeat(np.array(copies, np.float64), sizes), len(strings)).astype(np.int64)
+    pairs, pair_of = np.unique(np.concatenate(linked), return_inverse=True)
     weight = np.zeros(len(pairs), np.int64)
     np.add.at(weight, pair_of, np.repeat(uses, links))
     return {
@@ -124,9 +129,9 @@ def align_block(texts: list[tuple[bytes, str, int]], known: Aligner) -> dict | N
         "digests": b"".join(digests),
         "sizes": np.array(sizes, np.int64).tobytes(),
         "words": places.tobytes(),
-        "counts": np.array([entry[:3] for entry in found], np.int32).tobytes(),
+        "counts": np.concatenate(counts).tobytes(),
         "groups": "".join(hashes),
-        "pair_at": np.array(links, np.int32).tobytes(),
+        "pair_at": links.tobytes(),
         "pair_of": pair_of.astype(np.uint32).tobytes(),
         "pairs": (pairs, weight),
     }

@@ -8,7 +8,7 @@ from collections import Counter
 from tokenizers import Tokenizer
 import sentencepiece
 
-from caudal.llm.alignment import align_tokenizers
+from caudal.llm.alignment import Aligner, align_block, align_tokenizers
 
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
@@ -76,3 +76,20 @@ def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     found = align_tokenizers(docs, f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
     assert found.columns == ["doc_id", *COLUMNS] and found.count() == 0
+
+
+def test_words_of_a_block_are_aligned_in_parts():
+    folder = os.environ["TOKENIZER_DIR"]
+    known = Aligner(f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
+    model, calls = known.model, []
+
+    class Counted:
+        def encode(self, words, **options):
+            calls.append(len(words))
+            return model.encode(words, **options)
+
+    known.model = Counted()
+    text = " ".join(f"w{i}" for i in range(120_000))
+    block = align_block([(b"a" * 32, text, 1)], known)
+    assert sum(calls) == len(block["counts"]) // 12 == 120_000 and max(calls) <= 10_000
+    assert len(known.known) == 100_000
