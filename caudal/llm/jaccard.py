@@ -15,11 +15,11 @@ component, and afterwards only pairs across components are left to compare.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.llm.components import connected_components
@@ -29,6 +29,8 @@ from caudal.llm.storage import stored
 #: Counters of the frequency table; 4 MB whatever the corpus.
 BINS = 1 << 20
 SLICE = 1 << 12
+#: Bits that mark which ids are wanted; 4 MB whatever the corpus.
+MARKS = 1 << 25
 SECOND_ORDER = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -164,6 +166,35 @@ def emit_filters(width: int, percent: int, classes):
     return run
 
 
+def mark_of(column: str) -> Column:
+    """The place of an id among the marks, by its hash; null has one too."""
+    return F.pmod(F.xxhash64(column), F.lit(MARKS))
+
+
+def marks(ids: DataFrame, column: str) -> np.ndarray:
+    """One bit for each place that ``mark_of`` gives for any of the ids, eight to a byte."""
+    place = mark_of(column) + 1  # Spark's bitmaps count from 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    found = np.zeros((MARKS // 32768, 4096), np.uint8)
+    for part in parts:
+        found[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
+    return found.ravel()
+
+
+def marked_only(emit: Callable, wanted):
+    """``emit`` over the texts of (text, mark) batches whose mark is set; others may share the mark of a wanted one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def kept() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                mark = batch.column(1).to_numpy()
+                yield batch.filter(pa.array((wanted.value[mark >> 3] >> (mark & 7).astype(np.uint8) & 1).astype(bool)))
+
+        return emit(kept())
+
+    return run
+
+
 def emit_sets(width: int):
     """Per text its key and whole set."""
 
@@ -241,9 +272,11 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     classes = spark.sparkContext.broadcast(frequency_classes(described))
     rows = described.where("slice is null").select("id", "n", "node")
 
-    emitted = stored(texts.select("text").mapInArrow(emit_prefixes(width, percent, classes), "token long, node long, place int"), "prefixes")
-    shared = emitted.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("token")
-    groups = stored(emitted.join(shared, "token").distinct(), "groups")
+    # most tokens have one node only; the window finds the others while every token moves once
+    emitted = texts.select("text").mapInArrow(emit_prefixes(width, percent, classes), "token long, node long, place int")
+    same = Window.partitionBy("token")
+    shared = emitted.select("*", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high")).where("low <> high")
+    groups = stored(shared.select("token", "node", "place").distinct(), "groups")
 
     # one text stands for each set: the smallest id, or any text of a set with no id
     nodes = groups.select("node").distinct()
@@ -256,10 +289,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     groups = stored(groups.join(matched.select("node", "n", (F.col("n") - first + F.col("matched")).alias("most")), "node"), "sized-groups")
 
     def beside(pairs: DataFrame, emit, fields: str) -> DataFrame:
-        """The pairs (a, b) with what ``emit`` gives for a, then for b; only the texts of these pairs are read again."""
+        """The pairs (a, b) with what ``emit`` gives for a, then for b; texts of other pairs are passed over where they are read."""
         needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(chosen, "node").select("node", "id"), "needed")
-        picked = texts.join(needed.select(F.col("id").alias("wanted")).distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-        given = picked.select("text").mapInArrow(emit, f"node long, {fields}")
+        wanted = spark.sparkContext.broadcast(marks(needed, "id"))
+        given = texts.select("text", mark_of("id").alias("mark")).mapInArrow(marked_only(emit, wanted), f"node long, {fields}")
         given = stored(given.join(needed, "node", "left_semi").dropDuplicates(["node"]), "given")
         x, y = (pairs.join(given.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in given.columns[1:])), side) for side in "ab")
         return x.join(y, ["a", "b"])
