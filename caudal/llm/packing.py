@@ -188,33 +188,16 @@ def cut_pieces(encoded: DataFrame, capacity: int, end_id: int, id_col: str) -> D
     )
 
 
-def number_pieces(capacity: int):
-    """Add ``inside``: the number of each piece among those of its length in the same task."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            length = np.asarray(batch.column("length"))
-            order = np.argsort(length, kind="stable")
-            ranked = length[order]
-            inside = np.empty(len(length), np.int64)
-            inside[order] = np.arange(len(length)) - np.searchsorted(ranked, ranked) + seen[ranked]
-            seen += np.bincount(length, minlength=capacity + 1)
-            yield pa.record_batch([*batch.columns, pa.array(inside)], names=[*batch.schema.names, "inside"])
-
-    return run
-
-
 TASKS = 1 << 32
 
 
-def first_ranks(lengths: np.ndarray, tasks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of (length, task) in order, and how many pieces of that length earlier tasks have."""
+def first_ranks(lengths: np.ndarray, tasks: np.ndarray, counts: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of (length, task) in order, and what to add to the row numbers there, the least in ``firsts``, for ranks among all pieces of that length."""
     keys = lengths * TASKS + tasks
     order = np.argsort(keys)
     before = np.cumsum(counts[order]) - counts[order]
     ranked = lengths[order]
-    return keys[order], before - before[np.searchsorted(ranked, ranked)]
+    return keys[order], before - before[np.searchsorted(ranked, ranked)] - firsts[order]
 
 
 def pack_documents(
@@ -236,23 +219,23 @@ def pack_documents(
     one token wherever they stand to their ids.
     """
     cut = cut_pieces(encode_documents(docs, vocabulary, id_col, text_col, added=added), capacity, end_id, id_col)
-    cut = cut.select("id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *["ids"] * with_ids, F.spark_partition_id().alias("task"))
-    # numbered by id; each task sorts its own pieces
+    cut = cut.select("id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *["ids"] * with_ids)
+    # each task sorts its own pieces, so those of one length have consecutive row numbers
     cut = cut.sortWithinPartitions("length", "id", "piece", "ids_crc32")
     fields = "id long, piece int, start long, length long, ids_crc32 long, " + "ids binary, " * with_ids
-    pieces = stored(cut.mapInArrow(number_pieces(capacity), f"{fields}task int, inside long"), "pieces")
+    pieces = stored(cut.withColumn("task", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id()), "pieces")
     # at most one count for each length and task
-    lengths, tasks, counts = (np.asarray(c) for c in pieces.groupBy("length", "task").agg(F.count("*")).toArrow().columns)
+    lengths, tasks, counts, rows = (np.asarray(c) for c in pieces.groupBy("length", "task").agg(F.count("*"), F.min("row")).toArrow().columns)
     totals = np.bincount(lengths, counts, minlength=1).astype(np.int64)
     table = docs.sparkSession.sparkContext.broadcast(
-        (places(plan({n: c for n, c in enumerate(totals.tolist()) if c}, capacity)), *first_ranks(lengths, tasks, counts))
+        (places(plan({n: c for n, c in enumerate(totals.tolist()) if c}, capacity)), *first_ranks(lengths, tasks, counts, rows))
     )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, keys, firsts = table.value
+        at, keys, shifts = table.value
         for batch in batches:
-            length, task, inside = (np.asarray(batch.column(c)) for c in ("length", "task", "inside"))
-            rank = firsts[np.searchsorted(keys, length * TASKS + task)] + inside
+            length, task, row = (np.asarray(batch.column(c)) for c in ("length", "task", "row"))
+            rank = shifts[np.searchsorted(keys, length * TASKS + task)] + row
             k = np.searchsorted(at.keys, length * RANKS + rank, side="right") - 1
             columns = [*batch.columns[:-2], pa.array(at.sequences[k] + rank), pa.array(at.offsets[k])]
             yield pa.record_batch(columns, names=[*batch.schema.names[:-2], "sequence_id", "offset"])

@@ -25,7 +25,8 @@ from caudal.llm.storage import stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space before a visible character always starts a pre-token.
 WORD_START = re.compile(r" (?=\S)")
-CACHED_WORDS = 300_000
+#: Far more than the words that keep coming back; the rest are met once and would only fill the memory of idle workers.
+CACHED_WORDS = 50_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

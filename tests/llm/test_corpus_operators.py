@@ -190,6 +190,28 @@ def test_token_ids_are_not_shuffled_for_their_places(docs):
     assert "Exchange" not in placed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pieces_are_numbered_without_a_second_python_worker(docs, monkeypatch):
+    plans = {}
+
+    def stored(df, label, original=packing.stored):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return original(df, label)
+
+    monkeypatch.setattr(packing, "stored", stored)
+    packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    after_sort, sort, before_sort = plans["pieces"].partition("Sort [")
+    assert sort and "MapInArrow" in before_sort and "MapInArrow" not in after_sort
+
+
+def test_words_met_once_do_not_fill_the_memory():
+    words = tokens.Words(lambda word: [len(word)], "")
+    kept = 0
+    for k in range(120_000):
+        assert words[str(k)] == len(str(k)).to_bytes(4, "little")
+        kept = max(kept, len(words))
+    assert kept <= 50_000
+
+
 def test_every_piece_is_packed_once(docs):
     placed = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), capacity=256).collect()
     by_sequence = {}
